@@ -40,12 +40,18 @@ _LAG = "_cd_lag"
 _LAST = "_cd_last"
 _CARRY = "_cd_carry"
 _BEFORE = "_cd_before"
+_VAL = "_cd_value"
 
 
 def _order(columns: Sequence[str]) -> list[Column]:
     return [F.col(STAMP).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in columns]
 
 
+def _reverse(columns: Sequence[str]) -> list[Column]:
+    # The exact reverse of the ascending, NULLs-last change order.
+    return [F.col(STAMP).desc_nulls_first()] + [F.col(c).desc_nulls_first() for c in columns]
+
+
 def _slice_of(split_minutes: int) -> Column:
     minutes = F.timestamp_diff("MINUTE", F.lit(EPOCH_TEXT).cast("timestamp_ntz"), F.col(STAMP))
     return F.floor(minutes / F.lit(split_minutes))
@@ -72,56 +78,77 @@ def _stored_latest(stored: DataFrame, key: str, latest_order: Sequence[str]) ->
     return latest.select(_PK, F.col(HASH).alias(_BEFORE))
 
 
-def lag_prev_hash(
+def previous_in_key(
     df: DataFrame,
     key: str,
     order: Sequence[str],
+    value: str | Column,
+    out: str,
     split_minutes: int | None = 60,
-    stored: DataFrame | None = None,
-    latest_order: Sequence[str] = (HASH,),
+    *,
+    reverse: bool = False,
+    before: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``prev_row_hash``: the fingerprint of the key's previous change.
+    """Add ``out``: ``value`` of the previous row of the same key in change order.
 
-    ``order`` lists the columns that order a key's changes after
-    ``src_change_dtm`` (ascending, NULLs last).  A key's first change gets
-    the hash of its latest version in ``stored`` (a satellite), or ``'0'``
-    when there is none, so that one comparison both drops repeats inside the
-    batch and drops a first change that repeats the stored version.
+    ``reverse`` walks the order backwards, giving the next row's value.  The
+    first row of a key gets the ``_cd_before`` value of ``before`` (keyed by
+    ``_cd_key``), else NULL.  See the module docstring for the slicing.
     """
-    rows = df.withColumn(_PK, F.coalesce(F.col(key), F.lit("")))
-    before = None if stored is None else _stored_latest(stored, key, latest_order)
+    val = F.col(value) if isinstance(value, str) else value
+    rows = df.withColumn(_PK, F.coalesce(F.col(key), F.lit(""))).withColumn(_VAL, val)
+    sort = _order(order) if not reverse else _reverse(order)
 
     if split_minutes is None:
         if before is not None:
             rows = rows.join(before, _PK, "left")
-        w = Window.partitionBy(_PK).orderBy(*_order(order))
+        w = Window.partitionBy(_PK).orderBy(*sort)
         start = F.col(_BEFORE) if before is not None else F.lit(None)
-        return (
-            rows.withColumn(PREV, F.coalesce(F.lag(HASH).over(w), start, F.lit(FIRST_HASH)))
-            .drop(_PK, _BEFORE)
-        )
+        return rows.withColumn(out, F.coalesce(F.lag(_VAL).over(w), start)).drop(_PK, _BEFORE, _VAL)
 
     rows = rows.withColumn(_SLICE, _slice_of(split_minutes))
-    # Last fingerprint of every (key, slice), from a partial aggregate, then
-    # carried to the key's next slice; the first slice starts from the stored
-    # history.
+    # Last value of every (key, slice) in walking order, from a partial
+    # aggregate, then carried to the key's next slice.
+    edge = F.min_by if reverse else F.max_by
+    slices = Window.partitionBy(_PK).orderBy(F.col(_SLICE).desc() if reverse else F.col(_SLICE))
     carry = (
         rows.groupBy(_PK, _SLICE)
-        .agg(F.max_by(HASH, _order_struct(order)).alias(_LAST))
-        .withColumn(_CARRY, F.lag(_LAST).over(Window.partitionBy(_PK).orderBy(_SLICE)))
+        .agg(edge(_VAL, _order_struct(order)).alias(_LAST))
+        .withColumn(_CARRY, F.lag(_LAST).over(slices))
     )
     if before is not None:
         carry = carry.join(before, _PK, "left").withColumn(_CARRY, F.coalesce(F.col(_CARRY), F.col(_BEFORE)))
     carry = carry.select(_PK, _SLICE, _CARRY)
-    w = Window.partitionBy(_PK, _SLICE).orderBy(*_order(order))
+    w = Window.partitionBy(_PK, _SLICE).orderBy(*sort)
     return (
-        rows.withColumn(_LAG, F.lag(HASH).over(w))
+        rows.withColumn(_LAG, F.lag(_VAL).over(w))
         .join(carry, [_PK, _SLICE], "left")
-        .withColumn(PREV, F.coalesce(F.col(_LAG), F.col(_CARRY), F.lit(FIRST_HASH)))
-        .drop(_PK, _SLICE, _LAG, _CARRY)
+        .withColumn(out, F.coalesce(F.col(_LAG), F.col(_CARRY)))
+        .drop(_PK, _SLICE, _LAG, _CARRY, _VAL)
     )
 
 
+def lag_prev_hash(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    split_minutes: int | None = 60,
+    stored: DataFrame | None = None,
+    latest_order: Sequence[str] = (HASH,),
+) -> DataFrame:
+    """Add ``prev_row_hash``: the fingerprint of the key's previous change.
+
+    ``order`` lists the columns that order a key's changes after
+    ``src_change_dtm`` (ascending, NULLs last).  A key's first change gets
+    the hash of its latest version in ``stored`` (a satellite), or ``'0'``
+    when there is none, so that one comparison both drops repeats inside the
+    batch and drops a first change that repeats the stored version.
+    """
+    before = None if stored is None else _stored_latest(stored, key, latest_order)
+    lagged = previous_in_key(df, key, order, HASH, PREV, split_minutes, before=before)
+    return lagged.withColumn(PREV, F.coalesce(F.col(PREV), F.lit(FIRST_HASH)))
+
+
 def changed_rows_filter(df: DataFrame) -> DataFrame:
     """Keep changes whose fingerprint differs from the previous change's."""
     return df.where(F.col(HASH) != F.col(PREV))

@@ -22,6 +22,7 @@ class ContractViolation(RuntimeError):
         self.column = column
         self.problem = problem
         self.example = example
+        self.counts: list[tuple[str, int]] = []
         super().__init__(f"stage contract broken: column {column!r} is {problem} (e.g. {example})")
 
 

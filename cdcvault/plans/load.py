@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from cdcvault.functions.time import EPOCH, ntz_literal
 from cdcvault.operators.change_detection import detect_changes
-from cdcvault.operators.contract import enforce_contract
+from cdcvault.operators.contract import ContractViolation, enforce_contract
 from cdcvault.operators.loaders import target_rows
 from cdcvault.operators.projection import hash_stage_projection, load_window_filter
 from cdcvault.sources.vault_store import LOG_TABLE, Vault, counted_write
@@ -193,7 +193,12 @@ def run_load(
     notify(model.delta_table)
 
     if validate:
-        enforce_contract(delta, model.not_null, model.one_char)
+        try:
+            enforce_contract(delta, model.not_null, model.one_char)
+        except ContractViolation as broken:
+            # Nothing was appended: report the stage writes and zero rows per target.
+            broken.counts = counts + [(t.table, 0) for t in _chosen_targets(model, groups)]
+            raise
 
     counts.extend(write_targets(vault, model, delta, _chosen_targets(model, groups), upto, load_id, notify, parallel))
 
