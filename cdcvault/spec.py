@@ -59,7 +59,7 @@ class Target:
 
 @dataclass(frozen=True)
 class Settings:
-    """Behaviour switches.  The defaults reproduce the original loader.
+    """Behaviour switches.  The defaults keep the standard loader behaviour.
 
     * ``dedupe_links``: one link row per new pair with its earliest change time,
       instead of one row per delta row carrying a new pair.
