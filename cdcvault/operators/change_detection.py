@@ -71,9 +71,18 @@ def _order_struct(columns: Sequence[str]) -> Column:
     return F.struct(*fields)
 
 
-def _stored_latest(stored: DataFrame, key: str, latest_order: Sequence[str]) -> DataFrame:
-    """``(_cd_key, _cd_before)``: the hash each key's stored history ends with."""
+def _stored_latest(
+    stored: DataFrame, key: str, latest_order: Sequence[str], batch: DataFrame | None = None
+) -> DataFrame:
+    """``(_cd_key, _cd_before)``: the hash each key's stored history ends with.
+
+    With ``batch`` (rows keyed by ``_cd_key``), the history is first reduced
+    to the batch's keys by a semi join, which adaptive execution can run as a
+    broadcast of the batch's distinct keys.
+    """
     keyed = stored.withColumn(_PK, F.coalesce(F.col(key), F.lit("")))
+    if batch is not None:
+        keyed = keyed.join(batch.select(_PK).distinct(), _PK, "left_semi")
     latest = latest_per_key(keyed, _PK, latest_order)
     return latest.select(_PK, F.col(HASH).alias(_BEFORE))
 
@@ -144,7 +153,8 @@ def lag_prev_hash(
     when there is none, so that one comparison both drops repeats inside the
     batch and drops a first change that repeats the stored version.
     """
-    before = None if stored is None else _stored_latest(stored, key, latest_order)
+    batch = df.select(F.coalesce(F.col(key), F.lit("")).alias(_PK))
+    before = None if stored is None else _stored_latest(stored, key, latest_order, batch)
     lagged = previous_in_key(df, key, order, HASH, PREV, split_minutes, before=before)
     return lagged.withColumn(PREV, F.coalesce(F.col(PREV), F.lit(FIRST_HASH)))
 

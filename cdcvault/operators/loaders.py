@@ -27,10 +27,16 @@ def anti_join_new_keys(df: DataFrame, target: DataFrame, key: str, target_key: s
 
     Equality never holds for NULL, so a row with a NULL key always passes,
     even when the target already stores a NULL key.
+
+    The target grows with every load while a batch touches few keys, so the
+    target's key column is first reduced to the batch's keys with a semi
+    join; adaptive execution broadcasts the batch's distinct keys when their
+    measured size allows, so the history is scanned but not shuffled.
     """
     tk = target_key or key
-    keys = target.select(F.col(tk).alias(key))
-    return df.join(keys, on=key, how="left_anti")
+    batch_keys = df.select(key).where(F.col(key).isNotNull()).distinct()
+    present = target.select(F.col(tk).alias(key)).join(batch_keys, on=key, how="left_semi")
+    return df.join(present, on=key, how="left_anti")
 
 
 def group_min_per_key(df: DataFrame, key: str, columns: Sequence[tuple[str, str]]) -> DataFrame:
