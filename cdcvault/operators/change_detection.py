@@ -120,9 +120,13 @@ def previous_in_key(
     # aggregate, then carried to the key's next slice.
     edge = F.min_by if reverse else F.max_by
     slices = Window.partitionBy(_PK).orderBy(F.col(_SLICE).desc() if reverse else F.col(_SLICE))
+    # Lagging the fingerprint under an order that starts with it: rows tied on
+    # (time, fingerprint) share the value, so those two fields decide it and
+    # the carry sorts far narrower rows.
+    decisive = list(order[:1]) if isinstance(value, str) and value == HASH and list(order[:1]) == [HASH] else order
     carry = (
         rows.groupBy(_PK, _SLICE)
-        .agg(edge(_VAL, _order_struct(order)).alias(_LAST))
+        .agg(edge(_VAL, _order_struct(decisive)).alias(_LAST))
         .withColumn(_CARRY, F.lag(_LAST).over(slices))
     )
     if before is not None:
