@@ -271,3 +271,10 @@ SELECT id, stamp, operation, name, description, mcc_code FROM (
                                operation DESC NULLS LAST) AS r
   FROM categories_changes WHERE stamp IS NOT NULL) WHERE r = 1
 """
+
+
+def vault_growth_per_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows each of the three standard loads appended to each vault table."""
+    vault = vault_after_three_loads(spark, tables_dir)
+    tables = [(t, vault.read(t, with_load_id=True)) for t in VAULT_TABLES]
+    return audits.growth_per_load(tables, vault.read("t_loads", with_load_id=True))

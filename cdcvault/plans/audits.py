@@ -310,3 +310,22 @@ def category_latest(feed: DataFrame) -> DataFrame:
         F.col("_b.description").alias("description"),
         F.col("_b.mcc_code").alias("mcc_code"),
     )
+
+
+def growth_per_load(tables: Sequence[tuple[str, DataFrame]], log: DataFrame) -> DataFrame:
+    """Rows each logged load appended to each table, with the load's window.
+
+    ``tables`` are ``(name, rows with load_id)``; ``log`` the log with
+    ``load_id``.  Loads that appended nothing to a table show 0.
+    """
+    parts = [df.groupBy("load_id").agg(F.count(F.lit(1)).alias("rows")).withColumn("table_name", F.lit(name)) for name, df in tables]
+    counts = parts[0]
+    for p in parts[1:]:
+        counts = counts.unionByName(p)
+    loads = log.where(F.col("load_id") >= 1).groupBy("load_id").agg(
+        F.min("begin_dtm").alias("begin_dtm"), F.max("end_dtm").alias("end_dtm")
+    )
+    grid = loads.withColumn("table_name", F.explode(F.array(*[F.lit(n) for n, _ in tables])))
+    return grid.join(counts, ["load_id", "table_name"], "left").select(
+        "load_id", "begin_dtm", "end_dtm", "table_name", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
+    )

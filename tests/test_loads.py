@@ -142,3 +142,13 @@ def test_backfill_equals_consecutive_loads(spark):
 
 def windows(vault):
     return sorted((r["begin_dtm"], r["end_dtm"]) for r in vault.read("t_loads").collect())
+
+
+def test_growth_per_load_matches_load_reports(spark):
+    from cdcvault.plans.audits import growth_per_load
+
+    vault, r1, r2 = golden_loads(spark)
+    growth = growth_per_load([(t, vault.read(t, with_load_id=True)) for t in TABLES], vault.read("t_loads", with_load_id=True))
+    got = sorted((r["load_id"], r["table_name"], r["rows"]) for r in growth.collect())
+    want = sorted((r.load_id, t, n) for r in (r1, r2) for t, n in r.counts if t in TABLES)
+    assert got == want
