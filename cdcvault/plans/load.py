@@ -142,10 +142,9 @@ def run_load(
     the same stored delta, so their order does not matter.
     """
     vault.ensure_tables(model.table_schemas())
-    upto = vault.committed_load_id()
+    upto, mark = vault.log_state(model.log_table, src_system)
     load_id = upto + 1
     if begin is None:
-        mark = watermark(vault, model.log_table, src_system, upto)
         begin = mark if mark is not None else EPOCH
     counts: list[tuple[str, int]] = []
     notify = on_write or (lambda _table: None)

@@ -149,6 +149,21 @@ class Vault:
         row = self.log_with_ids().agg(F.max(LOAD_ID).alias("m")).collect()[0]
         return int(row["m"]) if row["m"] is not None else 0
 
+    def log_state(self, table_name: str, src_system: str):
+        """``(latest load id, watermark)`` from one pass over the log.
+
+        The watermark is the latest logged end for exactly this table and
+        source system (NULL when none); every log row is committed, since the
+        log row is a load's last write.
+        """
+        match = (F.col("table_name") == F.lit(table_name)) & (F.col("src_system") == F.lit(src_system))
+        row = (
+            self.log_with_ids()
+            .agg(F.max(LOAD_ID).alias("m"), F.max(F.when(match, F.col("end_dtm"))).alias("w"))
+            .collect()[0]
+        )
+        return (int(row["m"]) if row["m"] is not None else 0), row["w"]
+
     def read(self, table: str, upto: int | None = None, with_load_id: bool = False) -> DataFrame:
         """Committed rows of ``table`` (loads up to ``upto``, default the latest logged)."""
         if upto is None:
