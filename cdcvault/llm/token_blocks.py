@@ -19,7 +19,8 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +36,11 @@ HEADER = struct.Struct("<4sIQQ")
 MAGIC = b"TPFR"
 SEGMENT_SCHEMA = "part int, position long, n_ids long, segment binary"
 
-# Unicode white space. A text may be cut before the last white space character in front of a word:
-# byte-level BPE never joins characters across that point.
-_SPACE = "\t-\r \x85\xa0  -     　"
-_PIECE = re.compile(f"[{_SPACE}]?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])")
+# Byte-level BPE never joins characters across the end of a run of letters, nor across the point
+# before the last white space character in front of a word, so texts may be cut there.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LATIN = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+_PIECE = re.compile(rf"[{_SPACE}]?[{_LATIN}]++(?!\w)|[{_SPACE}]?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])")
 _CACHED_PIECES = 1_000_000
 
 
@@ -58,6 +60,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
     def forget(self) -> None:
@@ -70,14 +73,15 @@ class Encoder:
             self.forget()
         known, found, counts = len(self.pieces), [], []
         for text in texts:
-            pieces = _PIECE.findall(text)
+            # The tokenizer cuts a text at its added tokens first, so such a text stays whole.
+            pieces = [text] if any(token in text for token in self.added) else _PIECE.findall(text)
             counts.append(len(pieces) + 1)
             found.extend(map(self.pieces.__getitem__, pieces))
             found.append(-1)
         if len(self.pieces) > known:
-            fresh = list(self.pieces)[known:] if known == 0 else [*_last(self.pieces, len(self.pieces) - known)]
+            fresh = [*islice(reversed(self.pieces), len(self.pieces) - known)][::-1]
             new = [e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
-            self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in new)])
+            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(new), np.uint32))
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in new])])
         ids, ends = np.append(self.ids, np.uint32(end_id)), np.append(self.ends, len(self.ids) + 1)
         at = np.array(found, np.int64)
@@ -89,9 +93,10 @@ class Encoder:
         return out, np.diff(closed, prepend=0)
 
 
-def _last(pieces: dict, n: int) -> list[str]:
-    newest = reversed(pieces)
-    return [next(newest) for _ in range(n)][::-1]
+@lru_cache(maxsize=1)
+def encoder_for(tokenizer_json: str) -> Encoder:
+    """One encoder for all tasks that a Python worker runs, so that pieces stay known."""
+    return Encoder(tokenizer_json)
 
 
 def pack(ids: np.ndarray, doc_ids: np.ndarray, lengths: np.ndarray) -> bytes:
@@ -163,7 +168,7 @@ def unpack(segment: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _segments(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder, part, position = Encoder(tokenizer_json), TaskContext.get().partitionId(), 0
+    encoder, part, position = encoder_for(tokenizer_json), TaskContext.get().partitionId(), 0
     ids, docs, lengths = [], [], []
 
     def segment() -> pa.RecordBatch:
