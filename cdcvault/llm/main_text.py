@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cdcvault.llm.joins import broadcast_if_small
+
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<!\[CDATA\[|<[!?][^>]*>"""
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"<]*"|'[^'<]*')*+)>?|([^<]+|<)""",
@@ -272,5 +274,5 @@ def extract_main_text(
     id_type = pages.schema[id_column].dataType.simpleString()
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).cast("string").alias("url"), F.col(html_column).cast("string").alias("html"), F.coalesce(host, F.lit("")).alias("host"))
     wrappers = infer_wrappers(rows).checkpoint()
-    joined = rows.join(wrappers, "host", "left").select("id", "url", "html", "wrapper")
+    joined = rows.join(broadcast_if_small(wrappers), "host", "left").select("id", "url", "html", "wrapper")
     return joined.mapInArrow(_texts, f"id {id_type}, url string, text string").toDF(id_column, url_column, "text")

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cdcvault.llm.joins import broadcast_if_small
 from cdcvault.session import checkpoint_root
 
 SPLITS = (51, 39, 0)
@@ -107,7 +108,7 @@ def mix(
     """
     size, order = word_count(F.col(f"_d.{text_column}")), _order(f"_d.{id_column}")
     once_more = F.when(order < F.col("_p.cut"), 1.0).when(order == F.col("_p.cut"), F.col("_p.part")).otherwise(0.0)
-    joined = docs.alias("_d").join(plan.alias("_p"), F.col(f"_d.{source_column}").cast("string").eqNullSafe(F.col("_p.source")))
+    joined = docs.alias("_d").join(broadcast_if_small(plan).alias("_p"), F.col(f"_d.{source_column}").cast("string").eqNullSafe(F.col("_p.source")))
     counted = joined.select("_d.*", F.struct(size.alias("size"), "_p.source_size", "_p.target", F.col("_p.passes").alias("passes"), once_more.alias("more")).alias("mix"))
     mixed, passes = F.col("mix"), F.col("mix.passes")
     return counted.withColumn(

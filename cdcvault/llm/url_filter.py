@@ -79,12 +79,12 @@ def _limit(scored: DataFrame) -> float | None:
     totals = {kind: sum(n for (_, k), n in found.items() if k == kind) for kind in (True, False)}
     if not all(totals.values()):
         return None
-    best, least, errors = 0.0, float("inf"), 1.0
-    for at in range(-STEPS, STEPS + 1):
-        if errors < least:
-            best, least = at / 100, errors
-        errors += found.get((at, True), 0) / totals[True] - found.get((at, False), 0) / totals[False]
-    return best
+    steps, errors, wrong = range(-STEPS, STEPS + 1), [], 1.0
+    for at in steps:
+        errors.append(wrong)
+        wrong += found.get((at, True), 0) / totals[True] - found.get((at, False), 0) / totals[False]
+    best = [at for at, wrong in zip(steps, errors) if wrong <= min(errors) + 1e-12]
+    return (best[0] + best[-1]) / 200  # the middle of the gap between the two kinds
 
 
 def filter_urls(
