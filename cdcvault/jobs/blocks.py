@@ -126,9 +126,7 @@ def stage_transactions_changes(spark: SparkSession, tables_dir: str, end: dateti
     vault = new_vault(spark, tables_dir)
     begin = lookup_watermark(vault.log(), "hs_transactions", "PG").collect()[0]["watermark"] or EPOCH
     feed = transactions_feed(spark, tables_dir)
-    # A previous stage's contents are replaced, not appended to.
-    vault.write_stage("transactions_changes", window_filter(feed, "stamp", EPOCH, begin))
-    vault.write_stage("transactions_changes", window_filter(feed, "stamp", begin, end), spread=True)
+    vault.write_stage("transactions_changes", window_filter(feed, "stamp", begin, end))
     return vault.read_stage("transactions_changes", TRANSACTIONS.schema)
 
 
@@ -143,7 +141,6 @@ def stage_categories_changes(spark: SparkSession, tables_dir: str, end: datetime
     vault = new_vault(spark, tables_dir)
     begin = lookup_watermark(vault.log(), "hs_transactions", "PG").collect()[0]["watermark"] or EPOCH
     feed = categories_feed(spark, tables_dir)
-    vault.write_stage("categories_changes", window_filter(feed, "stamp", EPOCH, begin))
     vault.write_stage("categories_changes", window_filter(feed, "stamp", begin, end))
     return vault.read_stage("categories_changes", CATEGORIES.schema)
 
@@ -528,7 +525,7 @@ def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     vault = new_vault(spark, tables_dir)
     clean, quarantined = split_quarantine(transactions_feed(spark, tables_dir))
-    vault.write_stage("transactions_changes", clean, spread=True)
+    vault.write_stage("transactions_changes", clean)
     vault.write_stage("transactions_changes_quarantine", quarantined)
     schema = T.StructType(list(TRANSACTIONS.schema.fields) + [T.StructField("reason", T.StringType())])
     return vault.read_stage("transactions_changes_quarantine", schema)

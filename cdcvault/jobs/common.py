@@ -59,6 +59,19 @@ def new_vault(spark: SparkSession, tables_dir: str, model: FeedModel = TRANSACTI
     return Vault.create(spark, scratch_folder(spark, "vault"), model.table_schemas(), seed)
 
 
+def input_version(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> tuple:
+    """Files of the named tables with their sizes and times of change."""
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for name in names:
+        path = hadoop.Path(table_path(tables_dir, name))
+        files = path.getFileSystem(conf).listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(found))
+
+
 _built: dict[tuple, Vault] = {}
 _lock = threading.Lock()
 
@@ -70,7 +83,7 @@ def vault_after_loads(
     model: FeedModel = TRANSACTIONS,
 ) -> Vault:
     """A vault after consecutive loads of the transaction feed ending at ``ends``."""
-    key = (tables_dir, ends, model)
+    key = (input_version(spark, tables_dir, (model.feed, "t_loads")), ends, model)
     with _lock:
         vault = _built.get(key)
         if vault is not None and path_exists(spark, vault.table_path("t_loads")):

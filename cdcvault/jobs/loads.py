@@ -18,7 +18,7 @@ from cdcvault.jobs.common import (
     vault_after_loads,
     vault_after_three_loads,
 )
-from cdcvault.operators.contract import ContractViolation
+from cdcvault.operators.contract import ContractViolation, contract_violations, split_quarantine
 from cdcvault.plans.backfill import run_backfill
 from cdcvault.plans.load import REPORT_SCHEMA, compute_delta, run_load
 from cdcvault.operators.projection import load_window_filter
@@ -48,7 +48,7 @@ def delta_transactions(
     """The stored delta of one window against an empty history."""
     vault = new_vault(spark, tables_dir)
     feed = transactions_feed(spark, tables_dir)
-    vault.write_stage("transactions_changes", load_window_filter(feed, "stamp", begin, end), spread=True)
+    vault.write_stage("transactions_changes", load_window_filter(feed, "stamp", begin, end))
     stage = vault.read_stage("transactions_changes", TRANSACTIONS.schema)
     stored = vault.read("hs_transactions")
     vault.write_stage("m_transactions", compute_delta(stage, stored, TRANSACTIONS, "PG"))
@@ -65,14 +65,19 @@ FROM ({DELTA_SQL})
 
 
 def delta_hs_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The narrow ten-column delta of the default window against an empty history."""
+    """The narrow ten-column delta of the default window against an empty history.
+
+    What breaks the stage contract is stored beside it; a load of this delta would stop there.
+    """
     vault = new_vault(spark, tables_dir, TRANSACTIONS_NARROW)
     feed = transactions_feed(spark, tables_dir)
-    vault.write_stage("transactions_changes", load_window_filter(feed, "stamp", WATERMARK, DEFAULT_END), spread=True)
+    vault.write_stage("transactions_changes", load_window_filter(feed, "stamp", WATERMARK, DEFAULT_END))
     stage = vault.read_stage("transactions_changes", TRANSACTIONS.schema)
     stored = vault.read("hs_transactions")
     vault.write_stage("m_hs_transactions", compute_delta(stage, stored, TRANSACTIONS_NARROW, "PG"))
-    return vault.read_stage("m_hs_transactions", TRANSACTIONS_NARROW.delta_schema())
+    delta = vault.read_stage("m_hs_transactions", TRANSACTIONS_NARROW.delta_schema())
+    vault.write_stage("m_hs_violations", contract_violations(delta, TRANSACTIONS_NARROW.not_null, TRANSACTIONS_NARROW.one_char))
+    return delta
 
 
 def load_transactions(spark: SparkSession, tables_dir: str, end: datetime = DEFAULT_END) -> DataFrame:
@@ -82,28 +87,37 @@ def load_transactions(spark: SparkSession, tables_dir: str, end: datetime = DEFA
     return result.report(spark)
 
 
+def narrow_load(spark: SparkSession, tables_dir: str, feed: DataFrame, end: datetime = DEFAULT_END) -> list[tuple[str, int]]:
+    """Load hub and satellite of ``feed`` into an empty vault; a broken contract is an error.
+
+    Both feeds are staged for the window, and the narrow delta is validated before any vault write.
+    """
+    result = run_load(
+        spark,
+        new_vault(spark, tables_dir, TRANSACTIONS_NARROW),
+        TRANSACTIONS_NARROW,
+        feed,
+        end=end,
+        validate=True,
+        extra_stages=[("categories_changes", categories_feed(spark, tables_dir), "stamp")],
+    )
+    return result.counts
+
+
 def load_hs_transactions(spark: SparkSession, tables_dir: str, end: datetime = DEFAULT_END) -> DataFrame:
-    """The narrow load: stage both feeds, validate the narrow delta, load hub and satellite.
+    """The narrow load of the feed as sent and of the feed without rows that can't pass the contract.
 
-    A delta that breaks the stage contract stops the load before any vault
-    write; the report then shows the staged rows and zero rows per target.
+    One row per run and table: whether the run's load failed on the contract, and rows written.
     """
-    vault = new_vault(spark, tables_dir, TRANSACTIONS_NARROW)
-    categories = categories_feed(spark, tables_dir)
-    try:
-        result = run_load(
-            spark,
-            vault,
-            TRANSACTIONS_NARROW,
-            transactions_feed(spark, tables_dir),
-            end=end,
-            validate=True,
-            extra_stages=[("categories_changes", categories, "stamp")],
-        )
-        counts = result.counts
-    except ContractViolation as broken:
-        counts = broken.counts
-    return spark.createDataFrame(counts, REPORT_SCHEMA)
+    feed = transactions_feed(spark, tables_dir)
+    rows = []
+    for run, source in (("as_sent", feed), ("cleaned", split_quarantine(feed)[0])):
+        try:
+            counts, failed = narrow_load(spark, tables_dir, source, end), False
+        except ContractViolation as broken:
+            counts, failed = broken.counts, True
+        rows += [(run, table, failed, n) for table, n in counts]
+    return spark.createDataFrame(rows, "run string, table_name string, failed boolean, rows bigint")
 
 
 def load_target_groups(
@@ -327,8 +341,3 @@ SELECT user_sk, src_change_dtm, event_id, row_hash FROM (
   WHERE ts > TIMESTAMP '1900-01-01 00:00:00' AND ts <= TIMESTAMP '2100-01-01 00:00:00')
 WHERE row_hash <> prev_row_hash
 """
-
-
-def vault_after(spark: SparkSession, tables_dir: str, ends: tuple[datetime, ...] = THREE_ENDS):
-    """The vault after consecutive standard loads ending at ``ends``."""
-    return vault_after_loads(spark, tables_dir, ends)

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from cdcvault.jobs.common import categories_feed, new_vault, transactions_feed
 from cdcvault.jobs.loads import StopLoad, stop_after_writes
 from cdcvault.jobs.reports import SAT_SQL
+from cdcvault.operators.contract import ContractViolation
 from cdcvault.presets import TRANSACTIONS, TRANSACTIONS_NARROW
 from cdcvault.sources.feed import feed_stream
 from cdcvault.sources.vault_store import Vault
@@ -52,8 +53,9 @@ def stream_restart_from_checkpoint(spark: SparkSession, tables_dir: str, stop_af
     failing = StreamLoad(vault, TRANSACTIONS, on_write=stop_after_writes(stop_after))
     try:
         run_stream(spark, tables_dir, vault, failing)
-    except (StreamingQueryException, StopLoad):
-        pass
+    except StreamingQueryException as stopped:
+        if StopLoad.__name__ not in str(stopped):
+            raise
     run_stream(spark, tables_dir, vault, StreamLoad(vault, TRANSACTIONS))
     return vault.read("hs_transactions")
 
@@ -85,8 +87,9 @@ def stream_narrow_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     try:
         run_stream(spark, tables_dir, vault, loader, "narrow")
-    except StreamingQueryException:
-        pass
+    except StreamingQueryException as stopped:
+        if ContractViolation.__name__ not in str(stopped):
+            raise
     parts = [vault.read(t).select(F.lit(t).alias("table_name")) for t in ("h_transactions", "hs_transactions")]
     counts = parts[0].unionByName(parts[1]).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
     names = spark.createDataFrame([("h_transactions",), ("hs_transactions",)], "table_name string")

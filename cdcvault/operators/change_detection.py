@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cdcvault.functions.time import EPOCH_TEXT
-from cdcvault.operators.projection import ORDER_PREFIX, order_columns
+from cdcvault.operators.projection import RAW, order_columns
 from cdcvault.spec import FeedModel
 
 STAMP = "src_change_dtm"
@@ -231,13 +231,12 @@ def first_version_matches(batch_first: DataFrame, latest: DataFrame, key: str, h
 
 
 def detect_changes(projected: DataFrame, stored: DataFrame, model: FeedModel) -> DataFrame:
-    """The delta: projected changes that are real versions.
+    """The feed rows of changes that are real versions.
 
-    ``projected`` is :func:`hash_stage_projection` output with order columns;
+    ``projected`` is :func:`change_projection` output;
     ``stored`` the satellite already loaded.  A change is kept when its
     fingerprint differs from the previous change of its key, the stored
     latest version standing in as the previous change of the key's first one.
-    Returns the delta columns.
     """
     lagged = lag_prev_hash(
         projected,
@@ -247,8 +246,4 @@ def detect_changes(projected: DataFrame, stored: DataFrame, model: FeedModel) ->
         stored=stored,
         latest_order=model.latest_order,
     )
-    return changed_rows_filter(lagged).select(*[d.name for d in model.delta])
-
-
-def drop_order_columns(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith(ORDER_PREFIX)])
+    return changed_rows_filter(lagged).select(f"{RAW}.*")

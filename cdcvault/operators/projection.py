@@ -77,6 +77,22 @@ def order_columns(model: FeedModel) -> list[str]:
     return [ORDER_PREFIX + tok[5:] if tok.startswith("feed:") else tok for tok in model.order]
 
 
+RAW = "_raw"
+
+
+def change_projection(stage: DataFrame, model: FeedModel, src_system: str) -> DataFrame:
+    """What finding real changes needs: key, change time, fingerprint and order, with the feed row in ``_raw``.
+
+    The other hash keys are derived later, for the rows that remain.
+    """
+    check_textable(stage.schema, hashed_columns(model))
+    ordering = order_columns(model)
+    needed = {model.delta_key, "src_change_dtm", "row_hash", *ordering}
+    exprs = [_derive(model, d.kind, d.sources, src_system).alias(d.name) for d in model.delta if d.name in needed]
+    exprs += [F.col(name[len(ORDER_PREFIX) :]).alias(name) for name in ordering if name.startswith(ORDER_PREFIX)]
+    return stage.select(*exprs, F.struct(*stage.columns).alias(RAW))
+
+
 def hash_stage_projection(
     stage: DataFrame, model: FeedModel, src_system: str, keep_order_columns: bool = False
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cdcvault.operators.components import connected_components
 from cdcvault.functions.hashing import composite_hash_key
 from cdcvault.functions.time import ntz_literal
 from cdcvault.operators.change_detection import previous_in_key
@@ -78,45 +79,24 @@ def most_changed(sat: DataFrame, hub: DataFrame, top: int = 20) -> DataFrame:
     )
 
 
-def client_groups(pairs: DataFrame, max_rounds: int = 1000, checkpoint: bool = True) -> DataFrame:
+def client_groups(pairs: DataFrame) -> DataFrame:
     """Connected groups of clients that share a transaction, chains included.
 
     ``pairs`` holds ``(transactions_sk, client_id)``; the result is
     ``client_id, group_id, group_size`` for clients in groups of two or more,
     ``group_id`` being the group's smallest client id.
 
-    Label propagation on the bipartite transaction-client graph: every client
-    starts with its own id; each round a transaction takes the smallest label
-    of its clients and a client the smallest label of its transactions.  Both
-    steps are grouped minimums over distinct pairs, so a hot client or
-    transaction is pre-aggregated map-side, and no pairs of clients within a
-    transaction are ever formed.  Each round's labels are checkpointed to cut
-    the lineage.
+    Each transaction links its smallest client to its others, so pairs of
+    clients are never formed, and chains of any length are followed in a
+    number of rounds that grows with the logarithm of their length.
     """
     pairs = pairs.select("transactions_sk", "client_id").distinct()
-    if checkpoint:
-        pairs = pairs.checkpoint()
-    labels = pairs.select("client_id").distinct().withColumn("label", F.col("client_id"))
-    for _ in range(max_rounds):
-        tx = pairs.join(labels, "client_id").groupBy("transactions_sk").agg(F.min("label").alias("tx_label"))
-        new = (
-            pairs.join(tx, "transactions_sk")
-            .groupBy("client_id")
-            .agg(F.min("tx_label").alias("label"))
-        )
-        new = new.checkpoint() if checkpoint else new.cache()
-        old = labels.select("client_id", F.col("label").alias("_old"))
-        changed = new.join(old, "client_id").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"client groups did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (
-        labels.join(sizes, "label")
-        .where(F.col("group_size") >= 2)
-        .select("client_id", F.col("label").alias("group_id"), F.col("group_size").cast("long"))
+    first = pairs.groupBy("transactions_sk").agg(F.min("client_id").alias("first"), F.count(F.lit(1)).alias("clients"))
+    links = pairs.join(first.where("clients > 1"), "transactions_sk").select("first", "client_id")
+    groups = connected_components(links, "first", "client_id").checkpoint()
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "component").select(
+        F.col("node").alias("client_id"), F.col("component").alias("group_id"), "group_size"
     )
 
 

@@ -130,7 +130,7 @@ def run_backfill(
     windows = max(1, math.ceil((end - begin) / step))
 
     counts = []
-    staged = vault.write_stage(model.feed, load_window_filter(feed, model.stamp, begin, end), spread=True)
+    staged = vault.write_stage(model.feed, load_window_filter(feed, model.stamp, begin, end))
     counts.append((model.feed, staged))
     stage = vault.read_stage(model.feed, model.schema)
     stored = vault.read(model.sat_table, upto)
@@ -162,5 +162,6 @@ def run_backfill(
             for f in LOG_SCHEMA.fields
         ]
     )
-    counted_write(log_rows, vault.partition_path("t_loads", load_id))
+    # One row per window in a single file, so that the load becomes visible as a whole.
+    counted_write(log_rows.coalesce(1), vault.partition_path("t_loads", load_id))
     return BackfillResult(load_id, begin, end, windows, counts)

@@ -30,8 +30,9 @@ from cdcvault.functions.time import EPOCH, ntz_literal
 from cdcvault.operators.change_detection import detect_changes
 from cdcvault.operators.contract import ContractViolation, enforce_contract
 from cdcvault.operators.loaders import target_rows
-from cdcvault.operators.projection import hash_stage_projection, load_window_filter
-from cdcvault.sources.vault_store import LOG_TABLE, Vault, counted_write
+from cdcvault.operators.projection import change_projection, hash_stage_projection, load_window_filter
+from cdcvault.sources.feed import SOURCE_FILE, check_files
+from cdcvault.sources.vault_store import LOG_TABLE, Vault
 from cdcvault.spec import SAT, FeedModel
 
 REPORT_SCHEMA = "table_name string, rows bigint"
@@ -109,8 +110,8 @@ def _chosen_targets(model: FeedModel, groups: Iterable[str] | None):
 
 def compute_delta(stage: DataFrame, stored_sat: DataFrame, model: FeedModel, src_system: str) -> DataFrame:
     """The delta of a staged window against the stored satellite."""
-    projected = hash_stage_projection(stage, model, src_system, keep_order_columns=True)
-    return detect_changes(projected, stored_sat, model)
+    changed = detect_changes(change_projection(stage, model, src_system), stored_sat, model)
+    return hash_stage_projection(changed, model, src_system)
 
 
 def run_load(
@@ -125,6 +126,7 @@ def run_load(
     groups: Sequence[str] | None = None,
     validate: bool = False,
     extra_stages: Sequence[tuple[str, DataFrame, str]] = (),
+    stream_id: str | None = None,
     batch_id: int | None = None,
     end_from_batch: bool = False,
     on_write: Callable[[str], None] | None = None,
@@ -159,9 +161,11 @@ def run_load(
             F.count(F.when(stamp.isNull(), 1)).alias("unstamped"),
             F.count(F.when(stamp <= ntz_literal(begin), 1)).alias("late"),
             F.max(stamp).alias("max_stamp"),
+            (F.collect_set(SOURCE_FILE) if SOURCE_FILE in feed.columns else F.lit(None)).alias("files"),
         )
-        staged_rows = vault.write_stage(model.feed, observed.where(stamp > ntz_literal(begin)), spread=True)
+        staged_rows = vault.write_stage(model.feed, observed.where(stamp > ntz_literal(begin)).drop(SOURCE_FILE))
         got = obs.get
+        check_files(spark, got.get("files") or [], model.schema)
         max_stamp = got.get("max_stamp")
         end = max(begin, max_stamp) if max_stamp is not None else begin
         stats = {
@@ -180,7 +184,7 @@ def run_load(
             raise WindowError(f"load end {end} is before its begin {begin}")
         for name, extra, extra_stamp in extra_stages:
             counts.append((name, vault.write_stage(name, load_window_filter(extra, extra_stamp, begin, end))))
-        staged_rows = vault.write_stage(model.feed, load_window_filter(feed, model.stamp, begin, end), spread=True)
+        staged_rows = vault.write_stage(model.feed, load_window_filter(feed, model.stamp, begin, end))
         counts.append((model.feed, staged_rows))
     notify(model.feed)
 
@@ -195,8 +199,10 @@ def run_load(
         try:
             enforce_contract(delta, model.not_null, model.one_char)
         except ContractViolation as broken:
-            # Nothing was appended: report the stage writes and zero rows per target.
-            broken.counts = counts + [(t.table, 0) for t in _chosen_targets(model, groups)]
+            # A broken load leaves nothing behind, its stages included.
+            broken.counts = [(t, 0) for t in [*(name for name, _ in counts), *(t.table for t in _chosen_targets(model, groups))]]
+            for name, _ in counts:
+                vault.write_stage(name, spark.createDataFrame([], spark.read.parquet(vault.stage_path(name)).schema))
             raise
 
     counts.extend(write_targets(vault, model, delta, _chosen_targets(model, groups), upto, load_id, notify, parallel))
@@ -206,6 +212,7 @@ def run_load(
         src_system,
         begin,
         end,
+        stream_id,
         batch_id,
         None if stats is None else stats["arrived"],
         None if stats is None else stats["late"],
@@ -246,8 +253,3 @@ def write_targets(
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         futures = [pool.submit(one, t) for t in targets]
         return [(t.table, f.result()) for t, f in zip(targets, futures)]
-
-
-def stage_window(vault: Vault, name: str, feed: DataFrame, stamp: str, begin, end) -> int:
-    """Replace stage ``name`` with the window's rows of ``feed``."""
-    return counted_write(load_window_filter(feed, stamp, begin, end), vault.stage_path(name))

@@ -8,6 +8,7 @@ tests) is a private temporary folder created and set as the checkpoint folder.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -25,6 +26,10 @@ SESSION_SETTINGS = {
 }
 
 
+class NoSharedFolder(RuntimeError):
+    """A cluster session names no shared folder for intermediate tables."""
+
+
 def configure(spark: SparkSession) -> SparkSession:
     for k, v in SESSION_SETTINGS.items():
         spark.conf.set(k, v)
@@ -47,11 +52,17 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, creating a private one only when none is set."""
+    """The shared checkpoint folder, creating a private one only for a local session that has none.
+
+    On a cluster a folder of the driver's machine would be out of the executors' reach, so a
+    missing setting is an error there.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not re.match(r"local(\[|\Z)", spark.sparkContext.master):
+            raise NoSharedFolder("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="cdcvault-")
         spark.sparkContext.setCheckpointDir(base)
         base = spark.sparkContext.getCheckpointDir() or base

@@ -9,6 +9,9 @@ database runs, so rows outside it are never transferred.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +21,9 @@ from pyspark.sql import types as T
 from cdcvault.functions.time import ntz_text
 
 
+SOURCE_FILE = "_source_file"
+
+
 class SchemaMismatch(ValueError):
     """The source does not have the declared columns and types."""
 
@@ -36,6 +42,30 @@ def check_schema(actual: T.StructType, declared: T.StructType, source: str) -> N
         raise SchemaMismatch(f"{source}: " + "; ".join(problems))
 
 
+def check_files(spark: SparkSession, files: Iterable[str], declared: T.StructType) -> None:
+    """Check every file's own footer: a reader would fill a column that one file lacks with NULL.
+
+    Footers are read a few at a time from the driver; no rows are.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    to_spark = jvm.org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter(
+        spark._jsparkSession.sessionState().conf()
+    )
+
+    def check(file: str) -> None:
+        source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file)), conf)
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+        try:
+            found = to_spark.convert(reader.getFileMetaData().getSchema())
+        finally:
+            reader.close()
+        check_schema(T.StructType.fromJson(json.loads(found.json())), declared, file)
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        for _ in pool.map(check, files):
+            pass
+
+
 def cdc_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The feed at ``path`` with exactly the declared columns, in declared order.
 
@@ -44,6 +74,9 @@ def cdc_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """
     df = spark.read.parquet(path)
     check_schema(df.schema, schema, path)
+    files = df.inputFiles()
+    if len(files) > 1:
+        check_files(spark, files, schema)
     return df.select(*[F.col(f.name) for f in schema.fields])
 
 
@@ -51,12 +84,25 @@ def feed_stream(spark: SparkSession, directory: str, file_pattern: str, schema:
     """The feed files matching ``file_pattern`` in ``directory`` as a stream.
 
     A file stream source watches a directory; the pattern picks the feed's
-    files among others kept there.
+    files among others kept there.  Each row names its file in ``_source_file``,
+    so that a load can check the files of its micro-batch.
     """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.parquet(directory)
+    return reader.parquet(directory).select("*", F.col("_metadata.file_path").alias(SOURCE_FILE))
+
+
+def window_query(table: str, columns: Iterable[str], stamp: str, begin: str | datetime, end: str | datetime) -> str:
+    """The query for one load window. Column names are quoted: feeds have some like ``date`` or ``mcc-code``."""
+
+    def quoted(name: str) -> str:
+        return '"' + name.replace('"', '""') + '"'
+
+    return (
+        f"SELECT {', '.join(map(quoted, columns))} FROM {table} "
+        f"WHERE {quoted(stamp)} > TIMESTAMP '{ntz_text(begin)}' AND {quoted(stamp)} <= TIMESTAMP '{ntz_text(end)}'"
+    )
 
 
 def jdbc_window(
@@ -81,11 +127,7 @@ def jdbc_window(
     zone.  Optional ``partition_column`` bounds split the read over several
     connections.
     """
-    cols = ", ".join(f.name for f in schema.fields)
-    query = (
-        f"SELECT {cols} FROM {table} "
-        f"WHERE {stamp} > TIMESTAMP '{ntz_text(begin)}' AND {stamp} <= TIMESTAMP '{ntz_text(end)}'"
-    )
+    query = window_query(table, schema.names, stamp, begin, end)
     reader = (
         spark.read.format("jdbc")
         .option("url", url)

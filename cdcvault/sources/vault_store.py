@@ -26,14 +26,15 @@ from pyspark.sql import types as T
 LOG_TABLE = "t_loads"
 LOAD_ID = "load_id"
 
-# The load log: the window of each finished load, plus the micro-batch id and
-# the arrival counts of streaming loads (NULL for batch loads).
+# The load log: the window of each finished load, plus the stream's id, the micro-batch id
+# and the arrival counts of streaming loads (NULL for batch loads).
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
         T.StructField("src_system", T.StringType()),
         T.StructField("begin_dtm", T.TimestampNTZType()),
         T.StructField("end_dtm", T.TimestampNTZType()),
+        T.StructField("stream_id", T.StringType()),
         T.StructField("batch_id", T.LongType()),
         T.StructField("arrived", T.LongType()),
         T.StructField("late", T.LongType()),
@@ -62,14 +63,6 @@ def counted_write(df: DataFrame, path: str, mode: str = "overwrite") -> int:
     return int(obs.get.get("rows", 0))
 
 
-def spread_narrow_input(df: DataFrame) -> DataFrame:
-    """``df`` round-robin spread over all cores if it has fewer partitions."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 class Vault:
     """A vault of insert-only tables under ``root``."""
 
@@ -174,12 +167,14 @@ class Vault:
     def log(self, upto: int | None = None) -> DataFrame:
         return self.read(LOG_TABLE, upto).select(*[f.name for f in LOG_SCHEMA.fields])
 
-    def batch_logged(self, table_name: str, src_system: str, batch_id: int) -> bool:
+    def batch_logged(self, table_name: str, src_system: str, stream_id: str | None, batch_id: int) -> bool:
+        """Whether this stream's batch is committed; a new checkpoint counts its batches from 0 again."""
         hit = (
             self.log_with_ids()
             .where(
                 (F.col("table_name") == F.lit(table_name))
                 & (F.col("src_system") == F.lit(src_system))
+                & F.col("stream_id").eqNullSafe(F.lit(stream_id))
                 & (F.col("batch_id") == F.lit(batch_id))
             )
             .limit(1)
@@ -200,16 +195,8 @@ class Vault:
         df = self.spark.createDataFrame(rows, LOG_SCHEMA)
         return counted_write(df, self.partition_path(LOG_TABLE, load_id))
 
-    def write_stage(self, name: str, df: DataFrame, spread: bool = False) -> int:
-        """Overwrite the stage ``name``; an empty input leaves an empty stage.
-
-        With ``spread``, an input read in fewer partitions than the cluster
-        has cores (one unsplittable file, say) is spread over all cores
-        first, so every later step starts in parallel.  Inputs with enough
-        splits, as at scale, are written as they are, without a shuffle.
-        """
-        if spread:
-            df = spread_narrow_input(df)
+    def write_stage(self, name: str, df: DataFrame) -> int:
+        """Overwrite the stage ``name``; an empty input leaves an empty stage."""
         return counted_write(df, self.stage_path(name))
 
     def read_stage(self, name: str, schema: T.StructType) -> DataFrame:

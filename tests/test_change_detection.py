@@ -106,7 +106,7 @@ def test_satellite_does_not_depend_on_window_cuts(spark, changes, cuts):
 
     def load(ends):
         vault = Vault.create(spark, scratch_folder(spark, "prop"), TRANSACTIONS.table_schemas())
-        vault.append_log(0, [("hs_transactions", "PG", datetime(1900, 1, 1), base - timedelta(hours=1), None, None, None, None, None)])
+        vault.append_log(0, [("hs_transactions", "PG", datetime(1900, 1, 1), base - timedelta(hours=1), None, None, None, None, None, None)])
         for end in ends:
             run_load(spark, vault, TRANSACTIONS, feed, end=end, parallel=1)
         return vault

@@ -129,11 +129,11 @@ def test_backfill_equals_consecutive_loads(spark):
     ends = [golden.ts(1, 12), golden.ts(1, 18), golden.ts(2, 0), golden.ts(2, 6), golden.ts(2, 12), golden.ts(2, 18), golden.ts(3, 0)]
     begin = golden.ts(1, 6)
     seq = new_vault(spark)
-    seq.append_log(0, [("hs_transactions", "PG", datetime(1900, 1, 1), begin, None, None, None, None, None)])
+    seq.append_log(0, [("hs_transactions", "PG", datetime(1900, 1, 1), begin, None, None, None, None, None, None)])
     for end in ends:
         run_load(spark, seq, TRANSACTIONS, golden.feed(spark), end=end)
     one = new_vault(spark)
-    one.append_log(0, [("hs_transactions", "PG", datetime(1900, 1, 1), begin, None, None, None, None, None)])
+    one.append_log(0, [("hs_transactions", "PG", datetime(1900, 1, 1), begin, None, None, None, None, None, None)])
     result = run_backfill(spark, one, TRANSACTIONS, golden.feed(spark), end=golden.ts(3, 0), step=timedelta(hours=6))
     assert result.windows == len(ends)
     assert snapshot(one) == snapshot(seq)
