@@ -18,7 +18,7 @@ from cdcvault.llm.near_duplicates import near_duplicates
 from cdcvault.llm.token_blocks import token_documents, write_token_files
 from cdcvault.session import configure, scratch_folder
 
-LEAST_SHARE = 0.5
+LEAST_SHARE = 1 / 3
 """A document's main language must make up this share of its words."""
 
 
