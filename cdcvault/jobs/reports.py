@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +16,11 @@ from cdcvault.jobs.common import (
     vault_after_one_load,
     vault_after_three_loads,
 )
-from cdcvault.operators.projection import order_columns
+from cdcvault.operators.projection import RAW, change_projection, order_columns
 from cdcvault.plans import audits
 from cdcvault.presets import TRANSACTIONS
 from cdcvault.session import checkpoint_root
+from cdcvault.sources.vault_store import Vault
 
 # The satellite after one load over the default window, in SQL.
 SAT_SQL = f"""
@@ -278,3 +279,46 @@ def vault_growth_per_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     vault = vault_after_three_loads(spark, tables_dir)
     tables = [(t, vault.read(t, with_load_id=True)) for t in VAULT_TABLES]
     return audits.growth_per_load(tables, vault.read("t_loads", with_load_id=True))
+
+
+def turnover_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each business month's turnover as it was known at every later month's start."""
+    return audits.turnover_by_knowledge(_one(spark, tables_dir, "hs_transactions"), date(2024, 3, 1), date(2026, 7, 1))
+
+
+TURNOVER_RESTATEMENTS_SQL = f"""
+WITH known AS (SELECT CAST(d AS DATE) AS known_at
+               FROM range(TIMESTAMP '2024-03-01', TIMESTAMP '2026-07-02', INTERVAL 1 MONTH) AS r(d)),
+states AS (SELECT known_at, src_action_type, transaction_dtm, amount,
+                  row_number() OVER (PARTITION BY known_at, transactions_sk
+                                     ORDER BY src_change_dtm DESC, row_hash DESC) AS r
+           FROM known JOIN ({SAT_SQL}) ON src_change_dtm <= known_at)
+SELECT CAST(date_trunc('month', transaction_dtm) AS DATE) AS month, known_at, count(*) AS transactions,
+       CAST(sum(coalesce(amount, 0)) AS BIGINT) AS total_amount
+FROM states
+WHERE r = 1 AND transaction_dtm IS NOT NULL AND coalesce(upper(src_action_type), '') <> 'D'
+GROUP BY ALL
+"""
+
+
+def _current_category(vault: Vault) -> DataFrame:
+    pairs = vault.read("l_transactions_categories").select("transactions_categories_sk", "transactions_sk", "categories_sk").distinct()
+    versions = vault.read("ls_transactions_categories").join(pairs, "transactions_categories_sk")
+    return audits.latest_rows(versions, "transactions_sk", ["src_change_dtm", "row_hash"], ["categories_sk"])
+
+
+def source_reconciliation(spark: SparkSession, tables_dir: str, end: datetime = DEFAULT_END) -> DataFrame:
+    """Every difference between the source's last row of a transaction and its state in the vault."""
+    feed = transactions_feed(spark, tables_dir).where(F.col("stamp") <= F.lit(end).cast("timestamp_ntz"))
+    projected = change_projection(feed, TRANSACTIONS, "PG")
+    order = ["src_change_dtm", *order_columns(TRANSACTIONS)]
+    source = audits.latest_rows(projected, "transactions_sk", order, [RAW]).select(f"{RAW}.*")
+
+    v = vault_after_one_load(spark, tables_dir)
+    keys = v.read("h_transactions").select("transactions_sk", "transactions_bk")
+    state = current_transactions(spark, tables_dir).join(keys, "transactions_bk")
+    owners = (("clients", current_client_per_transaction(spark, tables_dir).drop("since")), ("categories", _current_category(v)))
+    for name, current in owners:
+        names = v.read(f"h_{name}").where(F.col(f"{name}_sk").isNotNull()).select(f"{name}_sk", f"{name}_bk").distinct()
+        state = state.join(current.join(names, f"{name}_sk"), "transactions_sk", "left")
+    return audits.reconcile(source, state)

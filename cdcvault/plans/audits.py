@@ -10,7 +10,7 @@ task.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -309,3 +309,71 @@ def growth_per_load(tables: Sequence[tuple[str, DataFrame]], log: DataFrame) ->
     return grid.join(counts, ["load_id", "table_name"], "left").select(
         "load_id", "begin_dtm", "end_dtm", "table_name", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
     )
+
+
+def turnover_by_knowledge(sat: DataFrame, first: date, last: date, split_minutes: int | None = 60) -> DataFrame:
+    """Each business month's turnover as known at the start of every month from ``first`` to ``last``.
+
+    A version adds its amount from the first of these dates at which it is the current state, and
+    takes it away at the first at which it no longer is.  Running sums over the few dates of a month
+    then give every figure, without repeating versions per date.
+    """
+    ranges = previous_in_key(sat, SAT_KEY, ["row_hash"], "src_change_dtm", "valid_to", split_minutes, reverse=True)
+    counted = ranges.where(~F.upper("src_action_type").eqNullSafe("D") & F.col("transaction_dtm").isNotNull())
+
+    def known(stamp: str) -> Column:
+        month = F.trunc(stamp, "month")
+        later = F.when(month.cast("timestamp_ntz") < F.col(stamp), F.add_months(month, 1)).otherwise(month)
+        return F.greatest(later, F.lit(first))
+
+    steps = F.array(
+        F.struct(known("src_change_dtm").alias("known_at"), F.lit(1).alias("sign")),
+        F.struct(F.when(F.col("valid_to").isNotNull(), known("valid_to")).alias("known_at"), F.lit(-1).alias("sign")),
+    )
+    amount = F.coalesce("amount", F.lit(0)).cast("long")
+    changes = (
+        counted.select(F.trunc("transaction_dtm", "month").alias("month"), amount.alias("amount"), F.explode(steps).alias("s"))
+        .where(F.col("s.known_at") <= F.lit(last))
+        .groupBy("month", "s.known_at")
+        .agg(F.sum("s.sign").alias("n"), F.sum(F.col("s.sign") * F.col("amount")).alias("total"))
+    )
+    dates = F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 month"))
+    grid = changes.select("month").distinct().withColumn("known_at", F.explode(dates))
+    upto = Window.partitionBy("month").orderBy("known_at")
+    return (
+        grid.join(changes, ["month", "known_at"], "left")
+        .select("month", "known_at", F.sum("n").over(upto).alias("transactions"), F.sum("total").over(upto).alias("total_amount"))
+        .where("transactions > 0")
+    )
+
+
+RECONCILED = {
+    "operation": "src_action_type",
+    "amount": "amount",
+    "date": "transaction_dtm",
+    "transaction_type": "transaction_type",
+    "subtype": "subtype",
+    "product_company": "company_name",
+    "client_id": "clients_bk",
+    "product_category": "categories_bk",
+}
+"""Feed columns with the vault's columns that should agree with them."""
+
+
+def reconcile(source: DataFrame, vault_state: DataFrame) -> DataFrame:
+    """``id, attribute, source_value, vault_value`` for every difference between source and vault.
+
+    ``source`` has one feed row per id, ``vault_state`` one row per ``transactions_bk``.  An id that
+    the vault lacks gives one row with the attribute ``id``.
+    """
+    both = source.alias("s").join(vault_state.alias("v"), F.col("s.id").cast("string") == F.col("v.transactions_bk"), "left")
+    pairs = F.array(
+        *[
+            F.struct(F.lit(name).alias("attribute"), F.col(f"s.{name}").cast("string").alias("source_value"), F.col(f"v.{column}").cast("string").alias("vault_value"))
+            for name, column in RECONCILED.items()
+        ]
+    )
+    missing = F.struct(F.lit("id").alias("attribute"), F.col("s.id").cast("string").alias("source_value"), F.lit(None).cast("string").alias("vault_value"))
+    differing = F.filter(pairs, lambda p: ~p.source_value.eqNullSafe(p.vault_value))
+    found = F.when(F.col("v.transactions_bk").isNull(), F.array(missing)).otherwise(differing)
+    return both.select("s.id", F.explode(found).alias("_d")).select("id", "_d.*")

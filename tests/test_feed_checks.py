@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cdcvault.jobs import common, loads, streams
 from cdcvault.jobs.common import new_vault, transactions_feed
 from cdcvault.operators.contract import ContractViolation
+from cdcvault.plans.audits import reconcile
 from cdcvault.plans.backfill import run_backfill
 from cdcvault.presets import TRANSACTIONS
 from cdcvault.session import NoSharedFolder, checkpoint_root, scratch_folder
@@ -111,3 +112,16 @@ def test_database_windows_quote_column_names():
     query = window_query("feed", ["date", "mcc-code"], "stamp", "2024-01-01", "2024-02-01")
     assert query.startswith('SELECT "date", "mcc-code" FROM feed WHERE "stamp" > TIMESTAMP \'2024-01-01')
     assert '"stamp" <= TIMESTAMP \'2024-02-01' in query
+
+
+def test_reconciliation_lists_each_difference(spark):
+    # Two sources' worth of made-up rows: id 1 agrees, 2 differs in two columns, 3 is not in the vault.
+    feed = spark.createDataFrame(
+        [(i, "U", 5, None, "debit", "pos", "acme", 7, 8) for i in (1, 2, 3)],
+        "id long, operation string, amount int, date timestamp_ntz, transaction_type string, subtype string, product_company string, client_id long, product_category long",
+    )
+    state = spark.createDataFrame(
+        [("1", "U", 5, None, "debit", "pos", "acme", "7", "8"), ("2", "U", None, None, "debit", "POS", "acme", "7", "8")],
+        "transactions_bk string, src_action_type string, amount int, transaction_dtm timestamp_ntz, transaction_type string, subtype string, company_name string, clients_bk string, categories_bk string",
+    )
+    assert sorted(map(tuple, reconcile(feed, state).collect())) == [(2, "amount", "5", None), (2, "subtype", "pos", "POS"), (3, "id", "3", None)]

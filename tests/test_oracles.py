@@ -39,6 +39,7 @@ CASES = [
     ("satellite_point_in_time", reports.satellite_point_in_time, reports.SATELLITE_POINT_IN_TIME_SQL),
     ("satellite_effectivity_ranges", reports.satellite_effectivity_ranges, reports.SATELLITE_EFFECTIVITY_RANGES_SQL),
     ("current_client_per_transaction", reports.current_client_per_transaction, reports.CURRENT_CLIENT_PER_TRANSACTION_SQL),
+    ("turnover_restatements", reports.turnover_restatements, reports.TURNOVER_RESTATEMENTS_SQL),
     ("category_current", reports.category_current, reports.CATEGORY_CURRENT_SQL),
 ]
 
