@@ -21,6 +21,7 @@ from cdcvault.jobs.common import (
 from cdcvault.operators.contract import ContractViolation, contract_violations, split_quarantine
 from cdcvault.plans.backfill import run_backfill
 from cdcvault.plans.load import REPORT_SCHEMA, compute_delta, run_load
+from cdcvault.plans.state import latest_versions
 from cdcvault.operators.projection import load_window_filter
 from cdcvault.presets import CATEGORIES, EVENTS, TRANSACTIONS, TRANSACTIONS_NARROW
 
@@ -257,6 +258,18 @@ def sat_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 SAT_TRANSACTIONS_SQL = CATCH_UP_DAILY_LOADS_SQL
 
 
+def current_vault_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest version of each transaction, which the three standard loads kept up to date."""
+    state = latest_versions(vault_after_three_loads(spark, tables_dir), TRANSACTIONS)
+    return state.select("transactions_sk", "row_hash", "src_change_dtm")
+
+
+CURRENT_VAULT_STATE_SQL = f"""
+SELECT transactions_sk, row_hash, src_change_dtm FROM ({DELTA_SQL})
+QUALIFY row_number() OVER (PARTITION BY transactions_sk ORDER BY src_change_dtm DESC, row_hash DESC) = 1
+"""
+
+
 def link_sat_transactions_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The client link's change history after the three standard loads."""
     return _three(spark, tables_dir, "ls_transactions_clients")

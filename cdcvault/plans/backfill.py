@@ -37,6 +37,7 @@ from cdcvault.functions.time import EPOCH, ntz_literal
 from cdcvault.operators.loaders import anti_join_new_keys
 from cdcvault.operators.projection import load_window_filter
 from cdcvault.plans.load import WindowError, compute_delta, watermark
+from cdcvault.plans.state import stored_state, write_state
 from cdcvault.sources.vault_store import LOG_SCHEMA, Vault, counted_write
 from cdcvault.spec import HUB, LINK, REF, SAT, FeedModel, Target
 
@@ -121,6 +122,7 @@ def run_backfill(
     """
     if step <= timedelta(0):
         raise ValueError("step must be positive")
+    vault.ensure_tables(model.table_schemas())
     upto = vault.committed_load_id()
     load_id = upto + 1
     mark = watermark(vault, model.log_table, src_system, upto)
@@ -133,18 +135,21 @@ def run_backfill(
     staged = vault.write_stage(model.feed, load_window_filter(feed, model.stamp, begin, end))
     counts.append((model.feed, staged))
     stage = vault.read_stage(model.feed, model.schema)
-    stored = vault.read(model.sat_table, upto)
-    delta = compute_delta(stage, stored, model, src_system).withColumn(
+    state = stored_state(vault, model, upto)
+    delta = compute_delta(stage, state.rows, model, src_system).withColumn(
         WINDOW, window_number("src_change_dtm", begin, step)
     )
-    counts.append((model.delta_table, vault.write_stage(model.delta_table, delta)))
+    delta_rows = vault.write_stage(model.delta_table, delta)
+    counts.append((model.delta_table, delta_rows))
     schema = model.delta_schema().add(WINDOW, "long")
     delta = vault.read_stage(model.delta_table, schema)
 
+    vault.clear_attempt(load_id, {t.table for t in model.targets})
     for target in model.targets:
         existing = None if target.kind == SAT else vault.read(target.table, upto)
         rows = backfill_target_rows(delta, existing, target, model)
         counts.append((target.table, vault.write(target.table, rows, load_id)))
+    write_state(vault, model, state, delta, delta_rows, load_id)
 
     step_us = step // timedelta(microseconds=1)
     i = F.col("id")

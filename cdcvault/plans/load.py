@@ -5,11 +5,13 @@
 1. fix the window ``(begin, end]`` from the load log (:func:`window_bounds`);
 2. replace the raw stage with the window's feed rows, so the source is read
    once per load;
-3. compute the delta from the stage against the stored satellite and store it,
+3. compute the delta from the stage against the newest stored version of each
+   key (:mod:`cdcvault.plans.state`) and store it,
    so every target reads the same stable rows (a target appended earlier in
    the load would otherwise change what a lazily re-evaluated delta returns);
 4. optionally validate the delta against the stage contract;
-5. append each chosen target's rows under the load's id;
+5. append each chosen target's rows under the load's id, and bring the newest
+   versions up to date with the satellite;
 6. append the log row last, which commits the load.
 
 Only the window bounds, row counts and at most one contract-breaking row come
@@ -31,6 +33,7 @@ from cdcvault.operators.change_detection import detect_changes
 from cdcvault.operators.contract import ContractViolation, enforce_contract
 from cdcvault.operators.loaders import target_rows
 from cdcvault.operators.projection import change_projection, hash_stage_projection, load_window_filter
+from cdcvault.plans.state import State, stored_state, write_state
 from cdcvault.sources.feed import SOURCE_FILE, check_files
 from cdcvault.sources.vault_store import LOG_TABLE, Vault
 from cdcvault.spec import SAT, FeedModel
@@ -108,9 +111,9 @@ def _chosen_targets(model: FeedModel, groups: Iterable[str] | None):
     return [t for t in model.targets if t.group in chosen]
 
 
-def compute_delta(stage: DataFrame, stored_sat: DataFrame, model: FeedModel, src_system: str) -> DataFrame:
-    """The delta of a staged window against the stored satellite."""
-    changed = detect_changes(change_projection(stage, model, src_system), stored_sat, model)
+def compute_delta(stage: DataFrame, stored: DataFrame, model: FeedModel, src_system: str) -> DataFrame:
+    """The delta of a staged window against stored versions: a satellite, or its newest versions."""
+    changed = detect_changes(change_projection(stage, model, src_system), stored, model)
     return hash_stage_projection(changed, model, src_system)
 
 
@@ -189,8 +192,8 @@ def run_load(
     notify(model.feed)
 
     stage = vault.read_stage(model.feed, model.schema)
-    stored = vault.read(model.sat_table, upto)
-    delta_rows = vault.write_stage(model.delta_table, compute_delta(stage, stored, model, src_system))
+    state = stored_state(vault, model, upto)
+    delta_rows = vault.write_stage(model.delta_table, compute_delta(stage, state.rows, model, src_system))
     counts.append((model.delta_table, delta_rows))
     delta = vault.read_stage(model.delta_table, model.delta_schema())
     notify(model.delta_table)
@@ -205,7 +208,9 @@ def run_load(
                 vault.write_stage(name, spark.createDataFrame([], spark.read.parquet(vault.stage_path(name)).schema))
             raise
 
-    counts.extend(write_targets(vault, model, delta, _chosen_targets(model, groups), upto, load_id, notify, parallel))
+    chosen = _chosen_targets(model, groups)
+    vault.clear_attempt(load_id, {t.table for t in chosen})
+    counts.extend(write_targets(vault, model, delta, delta_rows, state, chosen, upto, load_id, notify, parallel))
 
     log_row = (
         model.log_table,
@@ -228,6 +233,8 @@ def write_targets(
     vault: Vault,
     model: FeedModel,
     delta: DataFrame,
+    delta_rows: int,
+    state: State,
     targets: Sequence,
     upto: int,
     load_id: int,
@@ -245,6 +252,8 @@ def write_targets(
         existing = None if target.kind == SAT else vault.read(target.table, upto)
         rows = target_rows(delta, existing, target, model.settings)
         n = vault.write(target.table, rows, load_id)
+        if target.table == model.sat_table:
+            write_state(vault, model, state, delta, delta_rows, load_id)
         notify(target.table)
         return n
 

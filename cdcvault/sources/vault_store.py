@@ -190,6 +190,12 @@ class Vault:
         names = [f.name for f in self.schemas[table].fields]
         return counted_write(df.select(*names), self.partition_path(table, load_id))
 
+    def clear_attempt(self, load_id: int, rewritten: set[str]) -> None:
+        """Empty what a stopped attempt left under ``load_id`` in tables that its retry doesn't rewrite."""
+        for table in set(self.schemas) - rewritten - {LOG_TABLE}:
+            if path_exists(self.spark, self.partition_path(table, load_id)):
+                self.write(table, self.spark.createDataFrame([], self.schemas[table]), load_id)
+
     def append_log(self, load_id: int, rows: list[tuple]) -> int:
         """Commit load ``load_id`` by writing its log rows."""
         df = self.spark.createDataFrame(rows, LOG_SCHEMA)

@@ -29,6 +29,8 @@ LINK = "link"
 REF = "ref"
 SAT = "sat"
 
+WHOLE = "whole_copy"  # marks the rows of a whole copy of the state table
+
 
 @dataclass(frozen=True)
 class Derive:
@@ -150,7 +152,17 @@ class FeedModel:
         return T.StructType([T.StructField(out, delta_types[src], True) for out, src in t.columns])
 
     def table_schemas(self) -> dict[str, T.StructType]:
-        return {t.table: self.target_schema(t.table) for t in self.targets}
+        return {t.table: self.target_schema(t.table) for t in self.targets} | {self.state_table: self.state_schema()}
+
+    @property
+    def state_table(self) -> str:
+        """The table of the satellite's newest version per key."""
+        return f"{self.sat_table}_latest"
+
+    def state_schema(self) -> T.StructType:
+        sat = self.target_schema(self.sat_table)
+        names = dict.fromkeys((self.delta_key, "src_change_dtm", *self.latest_order))
+        return T.StructType([sat[n] for n in names] + [T.StructField(WHOLE, T.BooleanType())])
 
     @property
     def groups(self) -> tuple[str, ...]:

@@ -22,6 +22,7 @@ CASES = [
     ("feed_quarantine", blocks.feed_quarantine, blocks.FEED_QUARANTINE_SQL),
     ("delta_transactions", loads.delta_transactions, loads.DELTA_TRANSACTIONS_SQL),
     ("sat_transactions", loads.sat_transactions, loads.SAT_TRANSACTIONS_SQL),
+    ("current_vault_state", loads.current_vault_state, loads.CURRENT_VAULT_STATE_SQL),
     ("hub_transactions", loads.hub_transactions, loads.HUB_TRANSACTIONS_SQL),
     ("ref_transaction_types", loads.ref_transaction_types, loads.REF_TRANSACTION_TYPES_SQL),
     ("catch_up_daily_loads", loads.catch_up_daily_loads, loads.CATCH_UP_DAILY_LOADS_SQL),
