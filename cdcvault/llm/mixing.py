@@ -97,27 +97,34 @@ def mixing_plan(
 
 
 def mix(
-    docs: DataFrame, plan: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source"
+    docs: DataFrame,
+    plan: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    source_column: str = "source",
+    into: str = "mix",
 ) -> DataFrame:
-    """``docs`` with a column ``mix``: ``size, source_size, target, taken, copies``.
+    """``docs`` with a column ``into``: ``size, source_size, target, taken, copies``.
 
     ``taken`` is the number of words that the mix takes, at most one document of each source being
     taken in part; ``copies`` rounds that document to a whole one.  The choice depends on ids alone,
     so reruns agree and rows that repeat an id share their fate.  Null and blank texts have size 0;
-    documents without a source form a source of their own.
+    documents without a source form a source of their own.  A column that bears the name ``into``
+    is replaced.
     """
     size, order = word_count(F.col(f"_d.{text_column}")), _order(f"_d.{id_column}")
     once_more = F.when(order < F.col("_p.cut"), 1.0).when(order == F.col("_p.cut"), F.col("_p.part")).otherwise(0.0)
     joined = docs.alias("_d").join(broadcast_if_small(plan).alias("_p"), F.col(f"_d.{source_column}").cast("string").eqNullSafe(F.col("_p.source")))
-    counted = joined.select("_d.*", F.struct(size.alias("size"), "_p.source_size", "_p.target", F.col("_p.passes").alias("passes"), once_more.alias("more")).alias("mix"))
-    mixed, passes = F.col("mix"), F.col("mix.passes")
+    own = [F.col(f"_d.`{c}`") for c in docs.columns if c != into]
+    counted = joined.select(*own, F.struct(size.alias("size"), "_p.source_size", "_p.target", "_p.passes", once_more.alias("more")).alias(into))
+    mixed = F.col(f"`{into}`")
     return counted.withColumn(
-        "mix",
+        into,
         F.struct(
             mixed["size"].alias("size"),
             mixed.source_size.alias("source_size"),
             mixed.target.alias("target"),
-            (passes * mixed["size"] + F.round(mixed.more * mixed["size"]).cast("long")).alias("taken"),
-            (passes + F.round(mixed.more).cast("long")).alias("copies"),
+            (mixed.passes * mixed["size"] + F.round(mixed.more * mixed["size"]).cast("long")).alias("taken"),
+            (mixed.passes + F.round(mixed.more).cast("long")).alias("copies"),
         ),
     )

@@ -43,8 +43,10 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeats or drops documents until each source has its share of the words."""
-    mixed = mix(docs, mixing_plan(docs))
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("mix.copies").cast("int")))).select(docs.columns)
+    taken = "_" * max(map(len, docs.columns)) + "taken"  # longer than any column's name
+    mixed = mix(docs, mixing_plan(docs), into=taken)
+    copies = F.array_repeat(F.lit(1), F.col(f"{taken}.copies").cast("int"))
+    return mixed.select(*docs.columns, F.explode(copies).alias(taken)).drop(taken)
 
 
 def as_token_files(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
