@@ -57,6 +57,8 @@ CONTEXT = {
     "social_security": r"(?i)ssn|social|security",
 }
 CONTEXT_CHARS = 40
+BLOCK = 256
+"""Matches of a text that are placed together."""
 VOTES = ("format", "known", "context", "alone")
 ROUNDS = 50
 
@@ -84,19 +86,41 @@ def exact_format(kind: str, value: Column) -> Column:
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """All matches with ``begin`` and ``end`` (exclusive) in characters: gaps and matches take turns."""
+    """All matches with ``begin`` and ``end`` (exclusive) in characters: gaps and matches take turns.
+
+    Growing an array copies it, so matches are placed block by block: first the blocks' begins are
+    summed up, then the matches inside each.  Texts with very many matches thus take linear time.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     both = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<begin:int,end:int,value:string>>").alias("spans"))
+
+    def length(x: Column) -> Column:
+        return F.length(x["gap"]) + F.length(x["value"])
 
     def add(state: Column, x: Column) -> Column:
-        begin = state.at + F.length(x["gap"])
-        end = begin + F.length(x["value"])
+        begin, end = state.at + F.length(x["gap"]), state.at + length(x)
         span = F.struct(begin.alias("begin"), end.alias("end"), x["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(state.spans, F.array(span)).alias("spans"))
 
+    def add_block(state: Column, block: Column) -> Column:
+        end = F.aggregate(block, state.at, lambda at, x: at + length(x))
+        placed = F.struct(state.at.alias("at"), block.alias("turns"))
+        return F.struct(end.alias("at"), F.concat(state.blocks, F.array(placed)).alias("blocks"))
+
+    def spans(block: Column) -> Column:
+        none = F.array().cast("array<struct<begin:int,end:int,value:string>>")
+        start = F.struct(block["at"].alias("at"), none.alias("spans"))
+        return F.aggregate(block["turns"], start, add, lambda state: state.spans)
+
+    def placed(turns: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(turns), F.lit(1)), F.lit(BLOCK))
+        none = F.array().cast("array<struct<at:int,turns:array<struct<gap:string,value:string>>>>")
+        start = F.struct(F.lit(0).alias("at"), none.alias("blocks"))
+        blocks = F.aggregate(F.transform(firsts, lambda i: F.slice(turns, i, BLOCK)), start, add_block, lambda state: state.blocks)
+        return F.flatten(F.transform(blocks, spans))
+
     turns = F.filter(both, lambda x: x["value"].isNotNull())
-    return F.aggregate(turns, start, add, lambda state: state.spans)
+    return F.get(F.transform(F.array(turns), placed), F.lit(0))
 
 
 def _candidates(text: Column, kind: str) -> Column:
