@@ -18,6 +18,7 @@ from cdcvault.jobs.common import (
 )
 from cdcvault.operators.projection import RAW, change_projection, order_columns
 from cdcvault.plans import audits
+from cdcvault.plans.merchants import stored_same_merchants
 from cdcvault.presets import TRANSACTIONS
 from cdcvault.session import checkpoint_root
 from cdcvault.sources.vault_store import Vault
@@ -322,3 +323,21 @@ def source_reconciliation(spark: SparkSession, tables_dir: str, end: datetime =
         names = v.read(f"h_{name}").where(F.col(f"{name}_sk").isNotNull()).select(f"{name}_sk", f"{name}_bk").distinct()
         state = state.join(current.join(names, f"{name}_sk"), "transactions_sk", "left")
     return audits.reconcile(source, state)
+
+
+MERCHANT_SAME_AS_SQL = f"""
+WITH c AS (
+    SELECT DISTINCT company_sk, product_company AS company_name,
+        trim(lower(nfc_normalize(product_company)), E' \\t\\n\\r') AS plain
+    FROM (SELECT d.company_sk, t.product_company FROM ({DELTA_SQL}) d
+          JOIN (SELECT DISTINCT product_company FROM transactions_changes) t ON md5(t.product_company) = d.company_sk)
+)
+SELECT company_sk, company_name, min(company_sk) OVER (PARTITION BY plain) AS master_sk,
+    count(*) OVER (PARTITION BY plain) AS entries
+FROM c
+"""
+
+
+def merchant_same_as(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each merchant entry with the one entry that stands for all spellings of its name."""
+    return stored_same_merchants(vault_after_one_load(spark, tables_dir))

@@ -104,10 +104,10 @@ def orphan_keys(references: Sequence[tuple[str, DataFrame, str, str, DataFrame,
     """Per reference ``(child, child df, column, parent, parent df, parent column)``, rows whose key is missing."""
     parts = []
     for child, child_df, column, parent, parent_df, parent_column in references:
-        keys = child_df.where(F.col(column).isNotNull()).select(F.col(column).alias("_k"))
+        keys = child_df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
         missing = keys.join(parent_df.select(F.col(parent_column).alias("_k")), "_k", "left_anti")
         parts.append(
-            missing.agg(F.count(F.lit(1)).alias("orphan_rows")).select(
+            missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphan_rows")).select(
                 F.lit(child).alias("child_table"),
                 F.lit(column).alias("child_column"),
                 F.lit(parent).alias("parent_table"),

@@ -41,6 +41,7 @@ CASES = [
     ("satellite_effectivity_ranges", reports.satellite_effectivity_ranges, reports.SATELLITE_EFFECTIVITY_RANGES_SQL),
     ("current_client_per_transaction", reports.current_client_per_transaction, reports.CURRENT_CLIENT_PER_TRANSACTION_SQL),
     ("turnover_restatements", reports.turnover_restatements, reports.TURNOVER_RESTATEMENTS_SQL),
+    ("merchant_same_as", reports.merchant_same_as, reports.MERCHANT_SAME_AS_SQL),
     ("category_current", reports.category_current, reports.CATEGORY_CURRENT_SQL),
 ]
 
