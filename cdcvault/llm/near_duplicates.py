@@ -12,6 +12,9 @@ registers' maxima, and two sets agree in a register about as often as they share
    reach the threshold is confirmed on the full sets.
 4. Confirmed links form connected components.  Buckets that still hold several components get
    another pivot from outside the first one's component, until a pass finds no new link.
+5. Members that no pivot reached can still be alike.  Texts in buckets with several components are
+   joined on their rarest shingles: two sets that are alike enough share one among the first few.
+   What half-similar texts have in common is frequent, so it comes last and forms no pairs.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cdcvault.llm.joins import broadcast_if_small
 from cdcvault.llm.textarrays import Words, mix, word_slices
 from cdcvault.operators.components import connected_components
 from cdcvault.session import checkpoint_root
@@ -34,6 +38,8 @@ BAND = 4
 """Registers in a band. At a similarity of 0.8, 32 bands of 4 miss one pair in twenty million."""
 SCALE = 1.08
 """Ratio between register steps; 255 steps span sets of one to a hundred million elements."""
+COUNTERS = 1 << 16
+"""Shingles are counted by hash in this many counters; collisions change their order, not the result."""
 
 _RANDOM = np.random.Generator(np.random.PCG64(11))
 _LOW = _RANDOM.integers(0, 2**32, REGISTERS, dtype=np.uint32) | np.uint32(1)
@@ -134,6 +140,45 @@ def _confirmed(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> It
             yield part.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
 
+def _counted(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        for words in word_slices(batch.column(0)):
+            counts += np.bincount(_counter(np.concatenate(shingle_sets(words, size))), minlength=COUNTERS)
+    seen = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["counter", "n"])
+
+
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (mix(shingles) >> np.uint64(48)).astype(np.int64)
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], size: int, percent: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The first shingles of each set, rarest first: one of them is in every set that is alike enough."""
+    for batch in batches:
+        for words in word_slices(batch.column(2)):
+            sets = shingle_sets(words, size)
+            rows, places, shingles = [], [], []
+            for i, s in enumerate(sets):
+                n = counts[_counter(s)]
+                first = np.lexsort((s, n))[: len(s) - -(-percent * len(s) // 100) + 1]
+                shared = np.flatnonzero(n[first] > 1)
+                rows.append(np.full(len(shared), words.first_row + i))
+                places.append(shared)
+                shingles.append(s[first[shared]])
+            rows = np.concatenate(rows)
+            n = np.array([len(s) for s in sets])[rows - words.first_row]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *(batch.column(c).take(pa.array(rows)) for c in (0, 1)),
+                    pa.array(n),
+                    pa.array(np.concatenate(places)),
+                    pa.array(np.concatenate(shingles).view(np.int64)),
+                ],
+                ["node", "component", "n", "place", "shingle"],
+            )
+
+
 def near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -163,6 +208,14 @@ def near_duplicates(
     )
     members = _shared_buckets(nodes).checkpoint()
 
+    def linked(pairs: DataFrame) -> DataFrame:
+        near = _with_both(pairs, nodes, ["n", "registers"]).mapInArrow(partial(_plausible, similarity=percent / 100), pair)
+        near = near.checkpoint()
+        wanted = near.select(F.explode(F.array("node", "pivot")).alias("id")).distinct().checkpoint()
+        full = texts.join(broadcast_if_small(wanted), "id").groupBy(F.col("id").alias("node")).agg(F.max("text").alias("text"))
+        both = _with_both(near, full.checkpoint(), ["text"])
+        return both.mapInArrow(partial(_confirmed, size=shingle, percent=percent), pair).checkpoint()
+
     links, tested, found = None, None, members.withColumn("component", F.col("node"))
     while True:
         pairs = _pivot_pairs(found)
@@ -170,17 +223,18 @@ def near_duplicates(
             pairs = pairs.join(tested, ["node", "pivot"], "left_anti")
         pairs = pairs.checkpoint()
         tested = pairs if tested is None else tested.unionByName(pairs)
-        near = _with_both(pairs, nodes, ["n", "registers"]).mapInArrow(partial(_plausible, similarity=percent / 100), pair)
-        near = near.checkpoint()
-        wanted = near.select(F.explode(F.array("node", "pivot")).alias("id")).distinct()
-        full = texts.join(wanted, "id").groupBy(F.col("id").alias("node")).agg(F.max("text").alias("text"))
-        new = _with_both(near, full.checkpoint(), ["text"]).mapInArrow(partial(_confirmed, size=shingle, percent=percent), pair)
-        new = new.checkpoint()
+        new = linked(pairs)
         if new.isEmpty():
             break
         links = new if links is None else links.unionByName(new)
         groups = connected_components(links, "node", "pivot").checkpoint()
         found = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    rest = _unsettled(found).checkpoint()
+    if not rest.isEmpty():
+        new = linked(_rare_pairs(texts, rest, shingle, percent).checkpoint())
+        if not new.isEmpty():
+            links = new if links is None else links.unionByName(new)
+            groups = connected_components(links, "node", "pivot").checkpoint()
     classes = same
     if links is not None:
         classes = same.join(groups, "node", "left").withColumn("node", F.coalesce("component", "node")).drop("component")
@@ -227,6 +281,39 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
     return pairs.distinct()
 
 
+def _unsettled(members: DataFrame) -> DataFrame:
+    """``(id, component)`` of bucket members in several components that only pivots were compared with."""
+    first = members.groupBy("bucket").agg(F.max(F.struct("met", "node")).alias("first"))
+    others = members.join(first, "bucket").where("node != first.node")
+    several = others.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    return others.join(several, "bucket").select(F.col("node").alias("id"), "component").distinct()
+
+
+def _rare_pairs(texts: DataFrame, rest: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs of different components that can be alike enough, by their rarest shingles.
+
+    A pair's first common shingle bounds what the sets can share: no more than either has from there on.
+    """
+    rows = texts.join(broadcast_if_small(rest), "id").select("id", "component", "text")
+    counted = rows.select("text").mapInArrow(partial(_counted, size=size), "counter long, n long")
+    table = counted.groupBy("counter").agg(F.sum("n").alias("n")).toArrow()  # at most COUNTERS rows
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[table["counter"].to_numpy()] = table["n"].to_numpy()
+    id_type = rows.schema["id"].dataType.simpleString()
+    rare = rows.mapInArrow(
+        partial(_rarest, size=size, percent=percent, counts=counts),
+        f"node {id_type}, component {id_type}, n long, place long, shingle long",
+    ).checkpoint()
+    common = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
+    return (
+        rare.alias("a")
+        .join(rare.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component")))
+        .where((100 + percent) * common >= percent * (F.col("a.n") + F.col("b.n")))
+        .select(F.col("a.node").alias("node"), F.col("b.node").alias("pivot"))
+        .distinct()
+    )
+
+
 def _with_both(pairs: DataFrame, nodes: DataFrame, columns: list[str]) -> DataFrame:
     """Pairs with the columns of both nodes: ``node, pivot``, then each column of node and pivot."""
     mine = nodes.select("node", *[F.col(c).alias(f"a_{c}") for c in columns])

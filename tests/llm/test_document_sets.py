@@ -45,6 +45,18 @@ def test_near_duplicates_equal_brute_force(spark):
     }
 
 
+def test_near_duplicates_among_half_similar_texts(spark):
+    rng = random.Random(8)
+    template = [f"t{i}" for i in range(240)]
+    own = [[f"d{d}w{i}" for i in range(40)] for d in range(300)]
+    texts = [" ".join(template + words) for words in own]
+    planted = rng.sample(range(300), 40)
+    texts += [" ".join(template + own[d][:12] + [f"c{d}w{i}" for i in range(28)]) for d in planted]  # made-up edited copies
+    rows = [(i, t, None) for i, t in enumerate(texts)]
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(spark.createDataFrame(rows, TABLE), shingle=2).collect()}
+    assert got == {i: i for i in range(300)} | {300 + k: d for k, d in enumerate(planted)}
+
+
 def test_near_duplicates_of_odd_tables(spark):
     assert near_duplicates(spark.createDataFrame([], TABLE)).count() == 0
     rows = [(1, None, None), (1, None, None), (None, "same text", None), (2, "same text", None)]
