@@ -13,6 +13,7 @@ by their tag or class are never part of an article.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -47,26 +48,30 @@ INLINE = frozenset(
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MAIN = ("article", "main")
-CONSTANT_PAGES = 8
-"""A text must be the same on this many pages of a host, and on all that have it, to count as furniture."""
+CONSTANT_ARTICLES = 8
+"""A text must be the same beside this many different articles, and on all pages that have its place, to count as furniture."""
 SALTS = 64
 HOSTS_AT_ONCE = 2000
 
 
 @dataclass
 class Element:
-    """An element of a page or wrapper. ``text``: its own constant text, or None if it varies."""
+    """An element of a page or wrapper.
+
+    ``text``: digest of its own constant text, or None if it varies.  ``articles``: digests of the
+    different articles it stands beside, as many as `CONSTANT_ARTICLES` asks for.
+    """
 
     name: str
     side: bool = False
     repeated: bool = False
-    pages: int = 1
+    articles: list[int] = field(default_factory=list)
     chars: int = 0
-    text: str | None = ""
+    text: int | None = 0
     children: list[Element] = field(default_factory=list)
 
     def packed(self) -> list:
-        return [self.name, self.side, self.repeated, self.pages, self.chars, self.text, [c.packed() for c in self.children]]
+        return [self.name, self.side, self.repeated, self.articles, self.chars, self.text, [c.packed() for c in self.children]]
 
     @classmethod
     def unpacked(cls, x: list) -> Element:
@@ -124,27 +129,34 @@ def blocks(page: str) -> Iterator[tuple[tuple[tuple[str, bool], ...], str]]:
     yield from block()
 
 
+def _digest(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=6).digest(), "big")
+
+
 def wrapper_of(page: str) -> Element:
-    """A page as the wrapper of itself; neighbours of the same kind are one repeated element."""
-    root = Element("")
-    for path, text in blocks(page):
+    """A page as the wrapper of itself; neighbours of the same kind are one repeated element.
+
+    Its longest block stands for the article: copies share it, whatever else their pages show.
+    """
+    found = [(path, text) for path, text in blocks(page) if not any(side for _, side in path)]
+    articles = [_digest(max((text for _, text in found), key=len))] if found else []
+    root = Element("", articles=articles)
+    for path, text in found:
         at = root
-        for name, side in path:
-            if side:
-                break
+        for name, _ in path:
             if not at.children or at.children[-1].name != name:
-                at.children.append(Element(name))
+                at.children.append(Element(name, articles=articles))
             at = at.children[-1]
-        else:
-            at.repeated |= at.chars > 0
-            at.text = text[:200] if at.chars == 0 else None
-            at.chars += len(text)
+        at.repeated |= at.chars > 0
+        at.text = _digest(text) if at.chars == 0 else None
+        at.chars += len(text)
     return root
 
 
 def merge(a: Element, b: Element) -> Element:
     """The narrowest wrapper that fits what either fits. Elements that only one side has are optional."""
-    out = Element(a.name, a.side, a.repeated or b.repeated, a.pages + b.pages, a.chars + b.chars, a.text if a.text == b.text else None)
+    articles = a.articles if a.articles == b.articles else sorted({*a.articles, *b.articles})[:CONSTANT_ARTICLES]
+    out = Element(a.name, a.side, a.repeated or b.repeated, articles, a.chars + b.chars, a.text if a.text == b.text else None)
     places = {}
     for i, child in enumerate(b.children):
         places.setdefault(child.name, []).append(i)
@@ -165,9 +177,8 @@ def _folded(element: Element) -> Element:
     kept: list[Element] = []
     for child in element.children:
         if kept and kept[-1].name == child.name:
-            pages = max(kept[-1].pages, child.pages)
             kept[-1] = merge(kept[-1], child)
-            kept[-1].repeated, kept[-1].pages = True, pages
+            kept[-1].repeated = True
         else:
             kept.append(child)
     element.children = kept
@@ -178,12 +189,12 @@ def article_place(wrapper: Element) -> tuple[str, ...]:
     """Names of the elements around a host's articles: marked ones, or those with most free text."""
     queue = [((), wrapper)]
     for path, element in queue:
-        if element.name.split(".")[0] in MAIN:
+        if _marked(element.name):
             return path
         queue += [((*path, c.name), c) for c in element.children]
 
     def weight(e: Element) -> int:
-        return (e.chars if e.text is None or e.pages < 2 else 0) + sum(map(weight, e.children))
+        return (e.chars if e.text is None or len(e.articles) < 2 else 0) + sum(map(weight, e.children))
 
     path, at = (), wrapper
     while at.children:
@@ -194,19 +205,29 @@ def article_place(wrapper: Element) -> tuple[str, ...]:
     return path
 
 
-def furniture(wrapper: Element) -> list[str]:
-    """Texts that stand at the same place of all pages that have the place."""
-    own = [wrapper.text] if wrapper.text and wrapper.pages >= CONSTANT_PAGES and not wrapper.repeated else []
-    return own + [t for c in wrapper.children for t in furniture(c)]
+def _marked(name: str) -> bool:
+    return name.split(".")[0] in MAIN
+
+
+def furniture(wrapper: Element, path: tuple[str, ...] = ()) -> list[tuple[tuple[str, ...], int]]:
+    """Places and digests of texts that are the same beside different articles, outside marked articles."""
+    if _marked(wrapper.name):
+        return []
+    constant = wrapper.text and len(wrapper.articles) >= CONSTANT_ARTICLES and not wrapper.repeated
+    return [(path, wrapper.text)] * bool(constant) + [t for c in wrapper.children for t in furniture(c, (*path, c.name))]
 
 
-def main_text(page: str, place: tuple[str, ...], constant: frozenset[str] = frozenset()) -> str:
+def main_text(page: str, place: tuple[str, ...], constant: frozenset[tuple[tuple[str, ...], int]] = frozenset()) -> str:
     """The blocks of a page's article, one to a line. Without the place, the page is its own wrapper."""
-    found = [([n for n, _ in path], text) for path, text in blocks(page) if not any(side for _, side in path)]
-    inside = [text for names, text in found if tuple(names[: len(place)]) == place and text[:200] not in constant]
+    found = [(tuple(n for n, _ in path), text) for path, text in blocks(page) if not any(side for _, side in path)]
+
+    def within(place: tuple[str, ...]) -> list[str]:
+        inside = [(names, text) for names, text in found if names[: len(place)] == place]
+        return [text for names, text in inside if not constant or (names, _digest(text)) not in constant]
+
+    inside = within(place)
     if not inside and found:
-        own = article_place(wrapper_of(page))
-        inside = [text for names, text in found if tuple(names[: len(own)]) == own and text[:200] not in constant]
+        inside = within(article_place(wrapper_of(page)))
     return "\n".join(inside)
 
 
@@ -249,7 +270,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known: dict[str | None, tuple[tuple[str, ...], frozenset[str]]] = {}
+    known: dict[str | None, tuple[tuple[str, ...], frozenset[tuple[tuple[str, ...], int]]]] = {}
     for batch in batches:
         texts = []
         for page, wrapper in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
