@@ -143,10 +143,9 @@ def _predict(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Rec
             plain = np.zeros(end - first, bool)
             if len(grams.words):
                 plain[grams.rows] = True
-            # Words without ASCII letters may consist of signs alone.
+            # Words without ASCII letters may consist of signs alone. The search ends at the first letter.
             for i in np.flatnonzero(plain).tolist():
-                if len(rows.column(1)[i].as_py()) < 200:
-                    plain[i] = any(map(str.isalpha, rows.column(1)[i].as_py()))
+                plain[i] = any(map(str.isalpha, rows.column(1)[i].as_py()))
             top = shares.argmax(0) if len(model.languages) else np.zeros(end - first, int)
             known = plain & (shares.max(0, initial=0) > 0)
             names = [model.languages[t] if k else UNKNOWN for t, k in zip(top.tolist(), known.tolist())]
