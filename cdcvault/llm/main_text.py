@@ -31,7 +31,7 @@ TOKEN = re.compile(
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"<]*"|'[^'<]*')*+)>?|([^<]+|<)""",
     re.S | re.I,
 )
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|itemprop)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|([^\s>]+)))?""")
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 SIDE_TAGS = frozenset("nav header footer aside form button select option menu dialog object canvas audio video head".split())
@@ -41,7 +41,7 @@ SIDE_WORDS = frozenset(
     "subscribe subscription share sharing social related recommended comment comments disqus reply replies respond "
     "pagination pager toolbar widget login signup search hidden".split()
 )
-"""Words in a class, id or role that mark what isn't part of an article."""
+"""Words in a class, id or role that mark what isn't part of an article, unless the element contains the article."""
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split()
@@ -78,33 +78,77 @@ class Element:
         return cls(*x[:6], [cls.unpacked(c) for c in x[6]])
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's name in wrappers, and whether it is marked as no part of an article."""
-    side, name = tag in SIDE_TAGS, tag
+@dataclass(eq=False, slots=True)
+class _Open:
+    """An element of a page. ``worded``: only words in its attributes mark it as no part of an article."""
+
+    tag: str
+    name: str
+    side: bool
+    worded: bool
+
+
+def _marked(name: str) -> bool:
+    return name.split(".")[0] in MAIN
+
+
+def _describe(tag: str, attributes: str) -> _Open:
+    """An element with its name in wrappers, and whether it is marked as no part of an article."""
+    hidden, worded, name, body = False, False, tag, tag in ("html", "body", *MAIN)
     for key, *values in _ATTRIBUTE.findall(attributes) if attributes else ():
         key, value = key.lower(), "".join(values)
-        side |= key == "hidden" or key != "itemprop" and any(w.lower() in SIDE_WORDS for w in _WORDS.findall(value))
-        if key == "class" and value.split():
-            name = f"{tag}.{value.split()[0]}"
+        if key == "hidden" or key == "aria-hidden" and value.lower() == "true":
+            hidden = True
+        elif key in ("class", "id", "role"):
+            worded |= any(w.lower() in SIDE_WORDS for w in _WORDS.findall(value))
+            if key == "class" and value.split() and not _marked(name):
+                name = f"{tag}.{value.split()[0]}"
         elif key == "itemprop" and value == "articleBody":
-            name = "article"
-    return name, side
+            name, body = "article", True
+    fixed = tag in SIDE_TAGS or hidden and tag not in ("html", "body")
+    return _Open(tag, name, fixed or worded and not body, worded and not body and not fixed)
 
 
-def blocks(page: str) -> Iterator[tuple[tuple[tuple[str, bool], ...], str]]:
+def _spare_containers(found: list[tuple[tuple[_Open, ...], str]]) -> None:
+    """Side words say nothing about an element that contains the article, such as "no-sidebar".
+
+    That is one with nine tenths of the page's text, or with half of it and a marked article, if no
+    marked article stands elsewhere.
+    """
+    while True:
+        total, sizes, marked = 0, {}, set()
+        for path, text in found:
+            first = next((e for e in path if e.side), None)
+            if first is None and any(_marked(e.name) for e in path):
+                return
+            if any(e.side and not e.worded for e in path):
+                continue
+            total += len(text)
+            if first is not None:
+                sizes[first] = sizes.get(first, 0) + len(text)
+                if any(_marked(e.name) for e in path):
+                    marked.add(first)
+        container = next((e for e, n in sizes.items() if 10 * n >= (5 if e in marked else 9) * total), None)
+        if container is None:
+            return
+        container.side = container.worded = False
+
+
+def blocks(page: str) -> list[tuple[tuple[tuple[str, bool], ...], str]]:
     """Each block's enclosing elements, outermost first, and its text with tidied white space.
 
     Inline elements belong to their block.  End tags that are missing are implied by the next block
     or by the end of an outer element; end tags without a beginning are ignored.
     """
-    stack: list[tuple[str, str, bool]] = []
+    stack: list[_Open] = []
     parts: list[str] = []
+    found: list[tuple[tuple[_Open, ...], str]] = []
 
-    def block() -> Iterator[tuple[tuple[tuple[str, bool], ...], str]]:
+    def block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield tuple((name, side) for _, name, side in stack), text
+            found.append((tuple(stack), text))
 
     for token in TOKEN.finditer(page):
         closing, tag, attributes, text = token.group(2, 3, 4, 5)
@@ -116,17 +160,19 @@ def blocks(page: str) -> Iterator[tuple[tuple[tuple[str, bool], ...], str]]:
                 if tag == "br":
                     parts.append(" ")
                 continue
-            yield from block()
+            block()
             if closing:
                 for depth in range(len(stack) - 1, -1, -1):
-                    if stack[depth][0] == tag:
+                    if stack[depth].tag == tag:
                         del stack[depth:]
                         break
             elif tag not in EMPTY:
-                if stack and (stack[-1][0] == "p" or stack[-1][0] == tag and tag in ("li", "tr", "td", "th", "dt", "dd", "option")):
+                if stack and (stack[-1].tag == "p" or stack[-1].tag == tag and tag in ("li", "tr", "td", "th", "dt", "dd", "option")):
                     stack.pop()
-                stack.append((tag, *_describe(tag, attributes)))
-    yield from block()
+                stack.append(_describe(tag, attributes))
+    block()
+    _spare_containers(found)
+    return [(tuple((e.name, e.side) for e in path), text) for path, text in found]
 
 
 def _digest(text: str) -> int:
@@ -205,10 +251,6 @@ def article_place(wrapper: Element) -> tuple[str, ...]:
     return path
 
 
-def _marked(name: str) -> bool:
-    return name.split(".")[0] in MAIN
-
-
 def furniture(wrapper: Element, path: tuple[str, ...] = ()) -> list[tuple[tuple[str, ...], int]]:
     """Places and digests of texts that are the same beside different articles, outside marked articles."""
     if _marked(wrapper.name):
