@@ -6,7 +6,7 @@ aligned with further pages: neighbours of the same kind become one repeated elem
 a page lacks become optional, and texts that differ become free slots.  Aligning two wrappers works
 the same way, so wrappers are built from parts of a host's pages and then merged.
 
-The wrapper tells where a host keeps its articles (the element that holds most free text) and which
+The wrapper tells where a host keeps its articles (the element that holds all free text) and which
 texts inside are the same on every page.  Elements that are navigation, adverts, forms or comments
 by their tag or class are never part of an article.
 """
@@ -231,8 +231,13 @@ def _folded(element: Element) -> Element:
     return element
 
 
+def _constant(element: Element) -> bool:
+    """Whether an element's own text is the same beside enough different articles."""
+    return element.text is not None and len(element.articles) >= CONSTANT_ARTICLES and not element.repeated
+
+
 def article_place(wrapper: Element) -> tuple[str, ...]:
-    """Names of the elements around a host's articles: marked ones, or those with most free text."""
+    """Names of the elements around a host's articles: marked ones, or the innermost with all free text."""
     queue = [((), wrapper)]
     for path, element in queue:
         if _marked(element.name):
@@ -240,12 +245,12 @@ def article_place(wrapper: Element) -> tuple[str, ...]:
         queue += [((*path, c.name), c) for c in element.children]
 
     def weight(e: Element) -> int:
-        return (e.chars if e.text is None or len(e.articles) < 2 else 0) + sum(map(weight, e.children))
+        return (0 if _constant(e) else e.chars) + sum(map(weight, e.children))
 
     path, at = (), wrapper
     while at.children:
         best = max(at.children, key=weight)
-        if not best.children or weight(best) < 0.7 * weight(at):
+        if not best.children or weight(best) < weight(at) or not weight(at):
             break
         path, at = (*path, best.name), best
     return path
@@ -255,8 +260,8 @@ def furniture(wrapper: Element, path: tuple[str, ...] = ()) -> list[tuple[tuple[
     """Places and digests of texts that are the same beside different articles, outside marked articles."""
     if _marked(wrapper.name):
         return []
-    constant = wrapper.text and len(wrapper.articles) >= CONSTANT_ARTICLES and not wrapper.repeated
-    return [(path, wrapper.text)] * bool(constant) + [t for c in wrapper.children for t in furniture(c, (*path, c.name))]
+    own = [(path, wrapper.text)] if wrapper.text and _constant(wrapper) else []
+    return own + [t for c in wrapper.children for t in furniture(c, (*path, c.name))]
 
 
 def main_text(page: str, place: tuple[str, ...], constant: frozenset[tuple[tuple[str, ...], int]] = frozenset()) -> str:
