@@ -6,13 +6,15 @@ and files are reduced to counts and checksums that can be compared between runs.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcvault.llm import decontamination, languages, main_text, mixing, near_duplicates, personal_data, quality_rules, secrets, token_blocks, url_filter
+from cdcvault.llm import decontamination, languages, main_text, mixing, near_duplicates, personal_data, quality_rules, secrets, source_divergence, token_blocks, toxicity, url_filter, vector_codes
+from cdcvault.llm.joins import broadcast_if_small
 from cdcvault.session import configure, scratch_folder
 
 END_OF_TEXT = 2
@@ -138,3 +140,33 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = table(spark, tables_dir, "pages")
     texts = main_text.extract_main_text(pages, url_filter.host_of(F.col("url")))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that each document is toxic, by a model that a fifth of the documents never taught."""
+    docs = table(spark, tables_dir, "documents")
+    labels = table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~toxicity.held_out())
+    model = toxicity.fit(docs.select("doc_id", "text").join(broadcast_if_small(labels), "doc_id"))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return toxicity.score(docs, model).select("doc_id", toxicity.held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def vector_code_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes of all vectors with the error of each one and of all that share its label."""
+    vectors = table(spark, tables_dir, "embeddings")
+    books = vector_codes.train(vectors)
+    final = books[-1].entries.ravel().tolist() if books else []
+    coded = vector_codes.encode(vectors, books).checkpoint()
+    errors = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return coded.join(broadcast_if_small(errors), F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id",
+        F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(",".join(map(str, final)).encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def source_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return source_divergence.source_divergence(table(spark, tables_dir, "documents"))

@@ -23,7 +23,10 @@ JOBS = {
     "contaminated_documents": jobs.contaminated_documents,
     "accepted_urls": jobs.accepted_urls,
     "page_texts": jobs.page_texts,
+    "document_toxicity": jobs.document_toxicity,
+    "vector_code_errors": jobs.vector_code_errors,
 }
+KEYS = {"accepted_urls": ("pages", "page_id"), "page_texts": ("pages", "page_id"), "vector_code_errors": ("embeddings", "vec_id")}
 
 
 def write(spark, docs, pages, benchmark, labels):
@@ -32,6 +35,8 @@ def write(spark, docs, pages, benchmark, labels):
     spark.createDataFrame(pages, PAGES).write.parquet(f"{folder}/pages.parquet")
     spark.createDataFrame(benchmark, "item_id long, text string, doc_id long").write.parquet(f"{folder}/benchmark.parquet")
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int, text string").write.parquet(f"{folder}/labels.parquet")
+    vectors = [(i, [float(i % 5)] * 8, i % 2 or None, "x", 1, 2) for i in range(len(docs))]
+    spark.createDataFrame(vectors, "vec_id long, embedding array<float>, label int, code string, error int, same int").write.parquet(f"{folder}/embeddings.parquet")
     return folder
 
 
@@ -56,7 +61,7 @@ def empty(spark):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_jobs_return_each_row_once(spark, odd, name):
-    source, key = ("pages", "page_id") if name in ("accepted_urls", "page_texts") else ("documents", "doc_id")
+    source, key = KEYS.get(name, ("documents", "doc_id"))
     got = sorted(r[key] for r in JOBS[name](spark, odd).collect())
     assert got == sorted(r[key] for r in jobs.table(spark, odd, source).collect())
 
@@ -66,6 +71,12 @@ def test_jobs_take_empty_tables(spark, empty, name):
     assert JOBS[name](spark, empty).collect() == []
 
 
+def test_vocabularies_of_odd_and_of_no_documents(spark, odd, empty):
+    found = jobs.source_vocabularies(spark, odd)
+    assert {(r["lang"], r["source"]) for r in found.where("part = 'pair'").collect()} == {("en", "s"), ("en", ""), ("", "s"), ("", "")}
+    assert jobs.source_vocabularies(spark, empty).collect() == []
+
+
 def test_pipeline_stages_keep_the_columns(spark, odd):
     docs = jobs.table(spark, odd, "documents")
     kept = {name: stage(spark, docs, odd) for name, stage in corpus_pipeline.STAGES}
