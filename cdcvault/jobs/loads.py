@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from cdcvault.jobs.common import (
 )
 from cdcvault.operators.contract import ContractViolation, contract_violations, split_quarantine
 from cdcvault.plans.backfill import run_backfill
+from cdcvault.plans.compaction import compact
 from cdcvault.plans.load import REPORT_SCHEMA, compute_delta, run_load
 from cdcvault.plans.state import latest_versions
 from cdcvault.operators.projection import load_window_filter
@@ -354,3 +356,21 @@ SELECT user_sk, src_change_dtm, event_id, row_hash FROM (
   WHERE ts > TIMESTAMP '1900-01-01 00:00:00' AND ts <= TIMESTAMP '2100-01-01 00:00:00')
 WHERE row_hash <> prev_row_hash
 """
+
+
+def vault_compaction(spark: SparkSession, tables_dir: str, ends: tuple[datetime, ...] = THREE_ENDS) -> DataFrame:
+    """Loads with a compaction before the last one: rows of each table around it and at the end."""
+    vault = new_vault(spark, tables_dir)
+    feed = transactions_feed(spark, tables_dir)
+
+    def rows(moment: str) -> DataFrame:
+        tables = [vault.read(t).agg(F.count(F.lit(1)).alias(moment)).select(F.lit(t).alias("table_name"), moment) for t in VAULT_TABLES]
+        return reduce(DataFrame.unionByName, tables).checkpoint()
+
+    for end in ends[:-1]:
+        run_load(spark, vault, TRANSACTIONS, feed, end=end)
+    before = rows("rows_before")
+    compact(vault, TRANSACTIONS)
+    after = rows("rows_after")
+    run_load(spark, vault, TRANSACTIONS, feed, end=ends[-1])
+    return before.join(after, "table_name").join(rows("rows_final"), "table_name")

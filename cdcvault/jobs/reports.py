@@ -18,10 +18,10 @@ from cdcvault.jobs.common import (
 )
 from cdcvault.operators.projection import RAW, change_projection, order_columns
 from cdcvault.plans import audits
+from cdcvault.plans.mart import write_mart
 from cdcvault.plans.merchants import stored_same_merchants
 from cdcvault.presets import TRANSACTIONS
-from cdcvault.session import checkpoint_root
-from cdcvault.sources.vault_store import Vault
+from cdcvault.session import checkpoint_root, scratch_folder
 
 # The satellite after one load over the default window, in SQL.
 SAT_SQL = f"""
@@ -302,12 +302,6 @@ GROUP BY ALL
 """
 
 
-def _current_category(vault: Vault) -> DataFrame:
-    pairs = vault.read("l_transactions_categories").select("transactions_categories_sk", "transactions_sk", "categories_sk").distinct()
-    versions = vault.read("ls_transactions_categories").join(pairs, "transactions_categories_sk")
-    return audits.latest_rows(versions, "transactions_sk", ["src_change_dtm", "row_hash"], ["categories_sk"])
-
-
 def source_reconciliation(spark: SparkSession, tables_dir: str, end: datetime = DEFAULT_END) -> DataFrame:
     """Every difference between the source's last row of a transaction and its state in the vault."""
     feed = transactions_feed(spark, tables_dir).where(F.col("stamp") <= F.lit(end).cast("timestamp_ntz"))
@@ -318,11 +312,7 @@ def source_reconciliation(spark: SparkSession, tables_dir: str, end: datetime =
     v = vault_after_one_load(spark, tables_dir)
     keys = v.read("h_transactions").select("transactions_sk", "transactions_bk")
     state = current_transactions(spark, tables_dir).join(keys, "transactions_bk")
-    owners = (("clients", current_client_per_transaction(spark, tables_dir).drop("since")), ("categories", _current_category(v)))
-    for name, current in owners:
-        names = v.read(f"h_{name}").where(F.col(f"{name}_sk").isNotNull()).select(f"{name}_sk", f"{name}_bk").distinct()
-        state = state.join(current.join(names, f"{name}_sk"), "transactions_sk", "left")
-    return audits.reconcile(source, state)
+    return audits.reconcile(source, audits.with_owners(v, state))
 
 
 MERCHANT_SAME_AS_SQL = f"""
@@ -341,3 +331,26 @@ FROM c
 def merchant_same_as(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each merchant entry with the one entry that stands for all spellings of its name."""
     return stored_same_merchants(vault_after_one_load(spark, tables_dir))
+
+
+REPORTING_MART_SQL = f"""
+WITH latest AS (
+    SELECT * FROM ({DELTA_SQL})
+    QUALIFY row_number() OVER (PARTITION BY transactions_sk ORDER BY src_change_dtm DESC, row_hash DESC) = 1),
+types AS (SELECT type_sk, min(transaction_type) AS transaction_type, min(subtype) AS subtype FROM ({DELTA_SQL}) GROUP BY type_sk),
+versions AS (
+    SELECT CAST(id AS VARCHAR) AS id, stamp, name, mcc_code FROM categories_changes WHERE stamp IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id, stamp ORDER BY name DESC NULLS LAST, description DESC NULLS LAST,
+                               mcc_code DESC NULLS LAST, operation DESC NULLS LAST) = 1)
+SELECT transactions_bk, transaction_dtm, amount, t.transaction_type, t.subtype, company_name, clients_bk, categories_bk,
+       v.name AS category_name, v.mcc_code
+FROM latest JOIN types t USING (type_sk)
+ASOF LEFT JOIN versions v ON latest.categories_bk = v.id AND latest.transaction_dtm >= v.stamp
+WHERE coalesce(src_action_type, '') NOT IN ('D', 'd')
+"""
+
+
+def reporting_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current transactions with client, merchant and the category's name at the time of the transaction."""
+    vault = vault_after_one_load(spark, tables_dir)
+    return write_mart(vault, categories_feed(spark, tables_dir), scratch_folder(spark, "mart"))[1]

@@ -22,9 +22,13 @@ from pyspark.sql import functions as F
 from cdcvault.spec import HUB, LINK, REF, SAT, Settings, Target
 
 
-def anti_join_new_keys(df: DataFrame, target: DataFrame, key: str, target_key: str | None = None) -> DataFrame:
+def anti_join_new_keys(
+    df: DataFrame, target: DataFrame | Sequence[DataFrame], key: str, target_key: str | None = None
+) -> DataFrame:
     """Rows of ``df`` whose ``key`` is not among the target's keys.
 
+    A target stored in several pieces is joined piece by piece, so that each keeps its own layout.
+
     Equality never holds for NULL, so a row with a NULL key always passes,
     even when the target already stores a NULL key.
 
@@ -33,6 +37,10 @@ def anti_join_new_keys(df: DataFrame, target: DataFrame, key: str, target_key: s
     join; adaptive execution broadcasts the batch's distinct keys when their
     measured size allows, so the history is scanned but not shuffled.
     """
+    if not isinstance(target, DataFrame):
+        for piece in target:
+            df = anti_join_new_keys(df, piece, key, target_key)
+        return df
     tk = target_key or key
     batch_keys = df.select(key).where(F.col(key).isNotNull()).distinct()
     present = target.select(F.col(tk).alias(key)).join(batch_keys, on=key, how="left_semi")
@@ -56,7 +64,7 @@ def _key_out(target: Target) -> str:
     raise ValueError(f"target {target.table} does not store its key {target.key}")
 
 
-def _grouped_new(delta: DataFrame, existing: DataFrame, target: Target, settings: Settings) -> DataFrame:
+def _grouped_new(delta: DataFrame, existing: DataFrame | Sequence[DataFrame], target: Target, settings: Settings) -> DataFrame:
     key_out = _key_out(target)
     src = delta
     if settings.null_keys == "skip":
@@ -67,17 +75,17 @@ def _grouped_new(delta: DataFrame, existing: DataFrame, target: Target, settings
     return new.select(*[out for out, _ in target.columns])
 
 
-def hub_rows(delta: DataFrame, existing: DataFrame, target: Target, settings: Settings) -> DataFrame:
+def hub_rows(delta: DataFrame, existing: DataFrame | Sequence[DataFrame], target: Target, settings: Settings) -> DataFrame:
     """New hub keys with the minimum business key and first change time."""
     return _grouped_new(delta, existing, target, settings)
 
 
-def ref_rows(delta: DataFrame, existing: DataFrame, target: Target, settings: Settings) -> DataFrame:
+def ref_rows(delta: DataFrame, existing: DataFrame | Sequence[DataFrame], target: Target, settings: Settings) -> DataFrame:
     """New reference keys; each value column is its own minimum over the key's rows."""
     return _grouped_new(delta, existing, target, settings)
 
 
-def link_rows(delta: DataFrame, existing: DataFrame, target: Target, settings: Settings) -> DataFrame:
+def link_rows(delta: DataFrame, existing: DataFrame | Sequence[DataFrame], target: Target, settings: Settings) -> DataFrame:
     """Delta rows carrying a link key the link does not hold yet.
 
     Without grouping a new pair seen in ``n`` delta rows gives ``n`` link rows,
@@ -96,7 +104,7 @@ def sat_rows(delta: DataFrame, target: Target) -> DataFrame:
     return delta.select(*[F.col(src).alias(out) for out, src in target.columns])
 
 
-def target_rows(delta: DataFrame, existing: DataFrame | None, target: Target, settings: Settings) -> DataFrame:
+def target_rows(delta: DataFrame, existing: DataFrame | Sequence[DataFrame] | None, target: Target, settings: Settings) -> DataFrame:
     """Rows that one load appends to ``target``."""
     if target.kind == SAT:
         return sat_rows(delta, target)

@@ -8,6 +8,7 @@ staged feed row into vault form in one ``select`` of built-in expressions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -80,27 +81,28 @@ def order_columns(model: FeedModel) -> list[str]:
 RAW = "_raw"
 
 
-def change_projection(stage: DataFrame, model: FeedModel, src_system: str) -> DataFrame:
+def change_projection(stage: DataFrame, model: FeedModel, src_system: str, also: Sequence[str] = ()) -> DataFrame:
     """What finding real changes needs: key, change time, fingerprint and order, with the feed row in ``_raw``.
 
-    The other hash keys are derived later, for the rows that remain.
+    The other hash keys are derived later, for the rows that remain; ``also`` names delta columns to derive now.
     """
     check_textable(stage.schema, hashed_columns(model))
     ordering = order_columns(model)
-    needed = {model.delta_key, "src_change_dtm", "row_hash", *ordering}
+    needed = {model.delta_key, "src_change_dtm", "row_hash", *ordering, *also}
     exprs = [_derive(model, d.kind, d.sources, src_system).alias(d.name) for d in model.delta if d.name in needed]
     exprs += [F.col(name[len(ORDER_PREFIX) :]).alias(name) for name in ordering if name.startswith(ORDER_PREFIX)]
     return stage.select(*exprs, F.struct(*stage.columns).alias(RAW))
 
 
 def hash_stage_projection(
-    stage: DataFrame, model: FeedModel, src_system: str, keep_order_columns: bool = False
+    stage: DataFrame, model: FeedModel, src_system: str, keep_order_columns: bool = False, also: Sequence[str] = ()
 ) -> DataFrame:
     """Staged feed rows in vault form: keys, hash keys and fingerprint.
 
     With ``keep_order_columns`` the raw feed columns that only order a key's
     changes (for example ``client_id`` as a number) ride along under a
-    ``_ord_`` prefix; change detection drops them again.
+    ``_ord_`` prefix; change detection drops them again.  ``also`` names
+    further columns of ``stage`` to keep.
     """
     check_textable(stage.schema, hashed_columns(model))
     exprs = [_derive(model, d.kind, d.sources, src_system).alias(d.name) for d in model.delta]
@@ -108,4 +110,4 @@ def hash_stage_projection(
         for tok in model.order:
             if tok.startswith("feed:"):
                 exprs.append(F.col(tok[5:]).alias(ORDER_PREFIX + tok[5:]))
-    return stage.select(*exprs)
+    return stage.select(*exprs, *also)

@@ -19,6 +19,7 @@ from cdcvault.operators.components import connected_components
 from cdcvault.functions.hashing import composite_hash_key
 from cdcvault.functions.time import ntz_literal
 from cdcvault.operators.change_detection import previous_in_key
+from cdcvault.sources.vault_store import Vault
 
 SAT_KEY = "transactions_sk"
 
@@ -241,8 +242,8 @@ def effectivity(sat: DataFrame, split_minutes: int | None = 60) -> DataFrame:
     )
 
 
-def current_view(hub: DataFrame, sat: DataFrame, types: DataFrame, companies: DataFrame) -> DataFrame:
-    """Every hub row with its latest version, type pair and merchant name."""
+def current_view(hub: DataFrame, sat: DataFrame, types: DataFrame, companies: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Every hub row with its latest version, type pair and merchant name; ``also`` names hash keys to keep."""
     latest = latest_rows(
         sat,
         SAT_KEY,
@@ -255,6 +256,7 @@ def current_view(hub: DataFrame, sat: DataFrame, types: DataFrame, companies: Da
         .join(types.select("type_sk", "transaction_type", "subtype"), "type_sk", "left")
         .join(companies.where(F.col("company_sk").isNotNull()).select("company_sk", "company_name"), "company_sk", "left")
         .select(
+            *also,
             "transactions_bk",
             "src_change_dtm",
             "src_action_type",
@@ -275,6 +277,23 @@ def current_client(link: DataFrame, link_sat: DataFrame) -> DataFrame:
     return latest.select(SAT_KEY, "clients_sk", F.col("src_change_dtm").alias("since"))
 
 
+def current_category(link: DataFrame, link_sat: DataFrame) -> DataFrame:
+    """Each transaction's category per its latest category-link version."""
+    pairs = link.select("transactions_categories_sk", "transactions_sk", "categories_sk").distinct()
+    versions = link_sat.join(pairs, "transactions_categories_sk")
+    return latest_rows(versions, SAT_KEY, ["src_change_dtm", "row_hash"], ["categories_sk"])
+
+
+def with_owners(vault: Vault, state: DataFrame) -> DataFrame:
+    """Add the business keys ``clients_bk`` and ``categories_bk`` of each transaction's client and category now."""
+    client = current_client(vault.read("l_transactions_clients"), vault.read("ls_transactions_clients")).drop("since")
+    category = current_category(vault.read("l_transactions_categories"), vault.read("ls_transactions_categories"))
+    for name, current in (("clients", client), ("categories", category)):
+        names = vault.read(f"h_{name}").where(F.col(f"{name}_sk").isNotNull()).select(f"{name}_sk", f"{name}_bk").distinct()
+        state = state.join(current.join(names, f"{name}_sk").drop(f"{name}_sk"), SAT_KEY, "left")
+    return state
+
+
 def category_latest(feed: DataFrame) -> DataFrame:
     """Each category's latest change; ties by name, description, code (NULL lowest), then operation."""
     cols = ["stamp", "name", "description", "mcc_code", "operation"]

@@ -149,7 +149,7 @@ def run_backfill(
         existing = None if target.kind == SAT else vault.read(target.table, upto)
         rows = backfill_target_rows(delta, existing, target, model)
         counts.append((target.table, vault.write(target.table, rows, load_id)))
-    write_state(vault, model, state, delta, delta_rows, load_id)
+    state = write_state(vault, model, state, delta, delta_rows, load_id)
 
     step_us = step // timedelta(microseconds=1)
     i = F.col("id")
@@ -160,6 +160,7 @@ def run_backfill(
         F.least(F.timestamp_add("MICROSECOND", i * F.lit(step_us), ntz_literal(begin)), ntz_literal(end)).alias(
             "end_dtm"
         ),
+        *[F.lit(v).alias(name) for name, v in zip(("state_table", "state_start", "state_copied", "state_added"), state.logged(model))],
     )
     log_rows = log_rows.select(
         *[

@@ -210,7 +210,8 @@ def run_load(
 
     chosen = _chosen_targets(model, groups)
     vault.clear_attempt(load_id, {t.table for t in chosen})
-    counts.extend(write_targets(vault, model, delta, delta_rows, state, chosen, upto, load_id, notify, parallel))
+    written, state = write_targets(vault, model, delta, delta_rows, state, chosen, upto, load_id, notify, parallel)
+    counts.extend(written)
 
     log_row = (
         model.log_table,
@@ -223,6 +224,7 @@ def run_load(
         None if stats is None else stats["late"],
         None if stats is None else stats["unstamped"],
         None if stats is None else stats["staged"],
+        *state.logged(model),
     )
     vault.append_log(load_id, [log_row])
     notify(LOG_TABLE)
@@ -240,25 +242,27 @@ def write_targets(
     load_id: int,
     notify: Callable[[str], None],
     parallel: int = 4,
-) -> list[tuple[str, int]]:
-    """Append each target's rows under ``load_id``; counts in target order.
+) -> tuple[list[tuple[str, int]], State]:
+    """Append each target's rows under ``load_id``; counts in target order, and the new state.
 
     Each write is its own Spark job.  Jobs submitted from several driver
     threads run concurrently, which keeps the cluster busy while small
     targets finish; any failure propagates before the log row is written.
     """
 
+    states = [state]
+
     def one(target) -> int:
-        existing = None if target.kind == SAT else vault.read(target.table, upto)
+        existing = None if target.kind == SAT else vault.pieces(target.table, upto)
         rows = target_rows(delta, existing, target, model.settings)
         n = vault.write(target.table, rows, load_id)
         if target.table == model.sat_table:
-            write_state(vault, model, state, delta, delta_rows, load_id)
+            states.append(write_state(vault, model, state, delta, delta_rows, load_id))
         notify(target.table)
         return n
 
     if parallel <= 1 or len(targets) <= 1:
-        return [(t.table, one(t)) for t in targets]
+        return [(t.table, one(t)) for t in targets], states[-1]
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         futures = [pool.submit(one, t) for t in targets]
-        return [(t.table, f.result()) for t, f in zip(targets, futures)]
+        return [(t.table, f.result()) for t, f in zip(targets, futures)], states[-1]

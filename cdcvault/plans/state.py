@@ -11,13 +11,13 @@ Rows are written under the load's id, so they become visible with its log row.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cdcvault.operators.change_detection import latest_per_key
-from cdcvault.sources.vault_store import LOAD_ID, Vault
+from cdcvault.sources.vault_store import LOAD_ID, Vault, path_exists
 from cdcvault.spec import WHOLE, FeedModel
 
 
@@ -26,20 +26,29 @@ class State:
     """``rows`` hold each key's newest version, some keys with older ones beside it."""
 
     rows: DataFrame
-    copied: int | None  # rows of the last whole copy; None if the vault has none
+    start: int | None = None  # load that wrote the last whole copy; None if the vault has none
+    copied: int | None = None  # the copy's rows
     added: int = 0  # rows appended since
 
+    def logged(self, model: FeedModel) -> tuple:
+        """The columns that describe the state in a load's log row."""
+        return (None,) * 4 if self.start is None else (model.state_table, self.start, self.copied, self.added)
+
 
 def stored_state(vault: Vault, model: FeedModel, upto: int | None = None) -> State:
-    """The state after load ``upto``; a vault without a state table gives its whole satellite."""
+    """The state after load ``upto``; a vault without a state table gives its whole satellite.
+
+    Where the last whole copy lies, and how many rows came since, stands in the log, so nothing is counted.
+    """
     names = [f.name for f in model.state_schema().fields if f.name != WHOLE]
+    if upto is None:
+        upto = vault.committed_load_id()
+    known = vault.log_with_ids().where((F.col("state_table") == model.state_table) & (F.col(LOAD_ID) <= upto))
+    last = known.agg(F.max(F.struct(LOAD_ID, "state_start", "state_copied", "state_added")).alias("s")).first()["s"]
+    if last is None or not path_exists(vault.spark, vault.partition_path(model.state_table, last.state_start)):
+        return State(vault.read(model.sat_table, upto).select(names))
     table = vault.read(model.state_table, upto, with_load_id=True)
-    sizes = {(r[LOAD_ID], r[WHOLE]): r["count"] for r in table.groupBy(LOAD_ID, WHOLE).count().collect()}  # one per load
-    start = max((load for load, whole in sizes if whole), default=None)
-    if start is None:
-        return State(vault.read(model.sat_table, upto).select(names), None)
-    added = sum(n for (load, _), n in sizes.items() if load > start)
-    return State(table.where(F.col(LOAD_ID) >= start).select(names), sizes[start, True], added)
+    return State(table.where(F.col(LOAD_ID) >= last.state_start).select(names), last.state_start, last.state_copied, last.state_added)
 
 
 def latest_versions(vault: Vault, model: FeedModel, upto: int | None = None) -> DataFrame:
@@ -47,7 +56,7 @@ def latest_versions(vault: Vault, model: FeedModel, upto: int | None = None) ->
     return latest_per_key(stored_state(vault, model, upto).rows, model.delta_key, model.latest_order)
 
 
-def write_state(vault: Vault, model: FeedModel, state: State, delta: DataFrame, delta_rows: int, load_id: int) -> int:
+def write_state(vault: Vault, model: FeedModel, state: State, delta: DataFrame, delta_rows: int, load_id: int) -> State:
     """Bring the state up to date with the versions that load ``load_id`` appends."""
     appended = delta.select(*[F.col(src).alias(out) for out, src in model.target(model.sat_table).columns])
     whole = state.copied is None or state.added + delta_rows > state.copied
@@ -55,4 +64,5 @@ def write_state(vault: Vault, model: FeedModel, state: State, delta: DataFrame,
     if whole:
         versions = versions.unionByName(state.rows)
     newest = latest_per_key(versions, model.delta_key, model.latest_order)
-    return vault.write(model.state_table, newest.withColumn(WHOLE, F.lit(whole)), load_id)
+    rows = vault.write(model.state_table, newest.withColumn(WHOLE, F.lit(whole)), load_id)
+    return State(state.rows, load_id, rows) if whole else replace(state, added=state.added + rows)

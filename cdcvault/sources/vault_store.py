@@ -15,11 +15,25 @@ through dynamic partition overwrite, matters: a retry that has no rows for a
 table still replaces the failed attempt's files there.
 
 Row counts come from the writes themselves through an ``Observation``.
+
+A compaction (:mod:`cdcvault.plans.compaction`) rewrites the rows of all past loads of a table into
+files bucketed by its hash key::
+
+    <root>/_clustered/<table>-<name>/           one file per bucket
+    <root>/t_layouts/layout_id=<n>/             which clustered files are in use, and up to which load
+
+The manifest rows of all tables are written as one file, which switches every table at once.  Readers
+take a table's rows up to the compacted load from its clustered files, and later ones from the loads'
+own partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import hashlib
+import uuid
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,9 +54,18 @@ LOG_SCHEMA = T.StructType(
         T.StructField("late", T.LongType()),
         T.StructField("unstamped", T.LongType()),
         T.StructField("staged", T.LongType()),
+        # The table of newest versions after the load: its name, the load that wrote its last whole
+        # copy, the copy's rows, and the rows appended since.
+        T.StructField("state_table", T.StringType()),
+        T.StructField("state_start", T.IntegerType()),
+        T.StructField("state_copied", T.LongType()),
+        T.StructField("state_added", T.LongType()),
     ]
 )
 
+LAYOUT_TABLE = "t_layouts"
+LAYOUT_SCHEMA = "table_name string, path string, key string, buckets int, upto int, files_before bigint, files_after bigint"
+
 
 def _with_load_id(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(LOAD_ID, T.IntegerType())])
@@ -63,12 +86,18 @@ def counted_write(df: DataFrame, path: str, mode: str = "overwrite") -> int:
     return int(obs.get.get("rows", 0))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 class Vault:
     """A vault of insert-only tables under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.written: set[str] = set()  # folders of rows that this object wrote; only these may be removed
         self.schemas: dict[str, T.StructType] = {LOG_TABLE: LOG_SCHEMA}
         for name, schema in (schemas or {}).items():
             self.register(name, schema)
@@ -159,10 +188,66 @@ class Vault:
 
     def read(self, table: str, upto: int | None = None, with_load_id: bool = False) -> DataFrame:
         """Committed rows of ``table`` (loads up to ``upto``, default the latest logged)."""
+        return reduce(DataFrame.unionByName, self.pieces(table, upto, with_load_id))
+
+    def pieces(self, table: str, upto: int | None = None, with_load_id: bool = False) -> list[DataFrame]:
+        """The rows of :meth:`read` by how they are stored: those clustered by key, if any, and those of later loads.
+
+        A join or a grouping by the key reads the clustered piece without a shuffle; a union of both would need one.
+        """
         if upto is None:
             upto = self.committed_load_id()
-        df = self._read_all(table).where(F.col(LOAD_ID) <= F.lit(upto))
-        return df if with_load_id else df.drop(LOAD_ID)
+        found = self._read_all(table).where(F.col(LOAD_ID) <= F.lit(upto))
+        layout = None if table == LOG_TABLE else self.layouts().get(table)
+        pieces = [found] if layout is None else [
+            self._clustered(table, layout).where(F.col(LOAD_ID) <= F.lit(upto)),
+            found.where(F.col(LOAD_ID) > F.lit(layout.upto)),
+        ]
+        return pieces if with_load_id else [piece.drop(LOAD_ID) for piece in pieces]
+
+    # -- tables clustered by key --------------------------------------------
+    def layouts(self) -> dict[str, Row]:
+        """For each compacted table, its newest manifest row."""
+        path = self.table_path(LAYOUT_TABLE)
+        if not path_exists(self.spark, path):
+            return {}
+        rows = self.spark.read.schema(f"{LAYOUT_SCHEMA}, layout_id int").parquet(path)
+        newest = rows.groupBy("table_name").agg(F.max_by(F.struct(*rows.columns), "layout_id").alias("row"))
+        return {r.table_name: r.row for r in newest.collect()}
+
+    def _clustered(self, table: str, layout: Row) -> DataFrame:
+        # Only a table of the catalog tells Spark how files are bucketed; it is registered anew in each session.
+        name = "clustered_" + hashlib.md5(layout.path.encode()).hexdigest()
+        if not self.spark.catalog.tableExists(name):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in _with_load_id(self.schemas[table]).fields)
+            place = layout.path.replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+                f"CLUSTERED BY (`{layout.key}`) SORTED BY (`{layout.key}`) INTO {layout.buckets} BUCKETS LOCATION '{place}'"
+            )
+        return self.spark.table(name)
+
+    def write_clustered(self, table: str, rows: DataFrame, key: str, buckets: int) -> str:
+        """Write rows with their load ids into one file per bucket of ``key``; they are not in use yet."""
+        path = f"{self.root}/_clustered/{table}-{uuid.uuid4().hex[:12]}"
+        self.written.add(path)
+        name = "clustered_" + hashlib.md5(path.encode()).hexdigest()
+        dealt = rows.select(*_with_load_id(self.schemas[table]).names).repartition(buckets, key)
+        dealt.write.format("parquet").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
+        return path
+
+    def use_clustered(self, rows: list[tuple]) -> None:
+        """Put clustered files into use: one manifest file for all tables."""
+        layout_id = max((r.layout_id for r in self.layouts().values()), default=0) + 1
+        manifest = self.spark.createDataFrame(rows, LAYOUT_SCHEMA).coalesce(1)
+        counted_write(manifest, f"{self.table_path(LAYOUT_TABLE)}/layout_id={layout_id}")
+
+    def remove_replaced(self, table: str, upto: int, before: Row | None) -> None:
+        """Remove what a compaction up to load ``upto`` replaced, as far as this object wrote it."""
+        replaced = [self.partition_path(table, i) for i in range(1, upto + 1)] + ([before.path] if before else [])
+        for path in self.written.intersection(replaced):
+            remove_folder(self.spark, path)
+            self.written.discard(path)
 
     def log(self, upto: int | None = None) -> DataFrame:
         return self.read(LOG_TABLE, upto).select(*[f.name for f in LOG_SCHEMA.fields])
@@ -188,6 +273,7 @@ class Vault:
         if load_id <= 0:
             raise ValueError("load ids start at 1; 0 holds the empty tables and the log seed")
         names = [f.name for f in self.schemas[table].fields]
+        self.written.add(self.partition_path(table, load_id))
         return counted_write(df.select(*names), self.partition_path(table, load_id))
 
     def clear_attempt(self, load_id: int, rewritten: set[str]) -> None:
@@ -198,7 +284,8 @@ class Vault:
 
     def append_log(self, load_id: int, rows: list[tuple]) -> int:
         """Commit load ``load_id`` by writing its log rows."""
-        df = self.spark.createDataFrame(rows, LOG_SCHEMA)
+        width = len(LOG_SCHEMA)
+        df = self.spark.createDataFrame([tuple(r) + (None,) * (width - len(r)) for r in rows], LOG_SCHEMA)
         return counted_write(df, self.partition_path(LOG_TABLE, load_id))
 
     def write_stage(self, name: str, df: DataFrame) -> int:

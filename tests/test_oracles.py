@@ -42,6 +42,7 @@ CASES = [
     ("current_client_per_transaction", reports.current_client_per_transaction, reports.CURRENT_CLIENT_PER_TRANSACTION_SQL),
     ("turnover_restatements", reports.turnover_restatements, reports.TURNOVER_RESTATEMENTS_SQL),
     ("merchant_same_as", reports.merchant_same_as, reports.MERCHANT_SAME_AS_SQL),
+    ("reporting_mart", reports.reporting_mart, reports.REPORTING_MART_SQL),
     ("category_current", reports.category_current, reports.CATEGORY_CURRENT_SQL),
 ]
 
