@@ -6,16 +6,15 @@ batch is also compared with the latest version already stored.
 
 Per-key windows and hot keys
 ----------------------------
-A window partitioned by the key sends every change of one key to one task.
-One key may hold a large share of the feed, so by default each key's changes
-are cut into time slices (``Settings.split_minutes``): the lag runs per
-``(key, slice)``, a small per-slice summary carries the last fingerprint of
-each slice to the next one, and a join on ``(key, slice)`` hands it to the
-first row of the following slice.  The summary has one row per non-empty
-slice, so even the hottest key is spread over many tasks and the summary's
-own per-key window stays bounded by the number of slices.  The result is the
-same as an unsplit window because slices are ordered like the change time,
-the first ordering column.
+A window partitioned by the key sends every change of one key to one task,
+which suits all keys but a few: one may hold a large share of the feed.  Rows
+are therefore counted first, by a hash of their key.  Keys whose hash meets more
+than ``hot_rows`` rows are cut into time slices (``Settings.split_minutes``): the
+lag runs per ``(key, slice)``, a small per-slice summary carries the last
+fingerprint of each slice to the next one, and a join on ``(key, slice)`` hands
+it to the first row of the following slice.  All other keys take a plain window.
+The result is the same because slices are ordered like the change time, the
+first ordering column.
 """
 
 from __future__ import annotations
@@ -42,6 +41,9 @@ _CARRY = "_cd_carry"
 _BEFORE = "_cd_before"
 _VAL = "_cd_value"
 
+HOT_ROWS = 1_000_000
+_HASHES = 1 << 16
+
 
 def _order(columns: Sequence[str]) -> list[Column]:
     return [F.col(STAMP).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in columns]
@@ -57,8 +59,16 @@ def _slice_of(split_minutes: int) -> Column:
     return F.floor(minutes / F.lit(split_minutes))
 
 
-def _sliced(df: DataFrame, key: str, split_minutes: int) -> DataFrame:
-    return df.withColumn(_PK, F.coalesce(F.col(key), F.lit(""))).withColumn(_SLICE, _slice_of(split_minutes))
+def _key_hash() -> Column:
+    return F.pmod(F.xxhash64(_PK), F.lit(_HASHES)).cast("int")
+
+
+def _hot_hashes(rows: DataFrame, hot_rows: int) -> list[int]:
+    """Hashes of ``_cd_key`` that more than ``hot_rows`` rows share, and far more than the average."""
+    counts = rows.groupBy(_key_hash().alias("hash")).agg(F.count(F.lit(1)).alias("n"))
+    many = F.collect_list(F.when(F.col("n") > hot_rows, F.struct("n", "hash")))
+    total, found = counts.agg(F.sum("n"), many).first()
+    return sorted(r["hash"] for r in found if r["n"] > 4 * total / _HASHES)
 
 
 def _order_struct(columns: Sequence[str]) -> Column:
@@ -97,6 +107,7 @@ def previous_in_key(
     *,
     reverse: bool = False,
     before: DataFrame | None = None,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the previous row of the same key in change order.
 
@@ -108,13 +119,17 @@ def previous_in_key(
     rows = df.withColumn(_PK, F.coalesce(F.col(key), F.lit(""))).withColumn(_VAL, val)
     sort = _order(order) if not reverse else _reverse(order)
 
-    if split_minutes is None:
+    def plain(rows: DataFrame) -> DataFrame:
         if before is not None:
             rows = rows.join(before, _PK, "left")
         w = Window.partitionBy(_PK).orderBy(*sort)
         start = F.col(_BEFORE) if before is not None else F.lit(None)
         return rows.withColumn(out, F.coalesce(F.lag(_VAL).over(w), start)).drop(_PK, _BEFORE, _VAL)
 
+    hot = [] if split_minutes is None else _hot_hashes(rows, hot_rows)
+    if not hot:
+        return plain(rows)
+    others, rows = rows.where(~_key_hash().isin(hot)), rows.where(_key_hash().isin(hot))
     rows = rows.withColumn(_SLICE, _slice_of(split_minutes))
     # Last value of every (key, slice) in walking order, from a partial
     # aggregate, then carried to the key's next slice.
@@ -133,12 +148,13 @@ def previous_in_key(
         carry = carry.join(before, _PK, "left").withColumn(_CARRY, F.coalesce(F.col(_CARRY), F.col(_BEFORE)))
     carry = carry.select(_PK, _SLICE, _CARRY)
     w = Window.partitionBy(_PK, _SLICE).orderBy(*sort)
-    return (
+    sliced = (
         rows.withColumn(_LAG, F.lag(_VAL).over(w))
         .join(carry, [_PK, _SLICE], "left")
         .withColumn(out, F.coalesce(F.col(_LAG), F.col(_CARRY)))
         .drop(_PK, _SLICE, _LAG, _CARRY, _VAL)
     )
+    return plain(others).unionByName(sliced)
 
 
 def lag_prev_hash(
@@ -148,6 +164,7 @@ def lag_prev_hash(
     split_minutes: int | None = 60,
     stored: DataFrame | None = None,
     latest_order: Sequence[str] = (HASH,),
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Add ``prev_row_hash``: the fingerprint of the key's previous change.
 
@@ -159,7 +176,7 @@ def lag_prev_hash(
     """
     batch = df.select(F.coalesce(F.col(key), F.lit("")).alias(_PK))
     before = None if stored is None else _stored_latest(stored, key, latest_order, batch)
-    lagged = previous_in_key(df, key, order, HASH, PREV, split_minutes, before=before)
+    lagged = previous_in_key(df, key, order, HASH, PREV, split_minutes, before=before, hot_rows=hot_rows)
     return lagged.withColumn(PREV, F.coalesce(F.col(PREV), F.lit(FIRST_HASH)))
 
 
@@ -169,17 +186,20 @@ def changed_rows_filter(df: DataFrame) -> DataFrame:
 
 
 def version_number(
-    df: DataFrame, key: str, order: Sequence[str], split_minutes: int | None = 60
+    df: DataFrame, key: str, order: Sequence[str], split_minutes: int | None = 60, hot_rows: int = HOT_ROWS
 ) -> DataFrame:
     """Add ``rn``: 1, 2, 3, ... per key in change order, without gaps.
 
-    With slicing, ``rn`` is the row number inside the slice plus the number of
+    For hot keys, ``rn`` is the row number inside the slice plus the number of
     rows in the key's earlier slices, taken from a per-slice count.
     """
-    if split_minutes is None:
-        w = Window.partitionBy(key).orderBy(*_order(order))
-        return df.withColumn("rn", F.row_number().over(w))
-    rows = _sliced(df, key, split_minutes)
+    rows = df.withColumn(_PK, F.coalesce(F.col(key), F.lit("")))
+    hot = [] if split_minutes is None else _hot_hashes(rows, hot_rows)
+    others = rows.where(~_key_hash().isin(hot)) if hot else rows
+    plain = others.withColumn("rn", F.row_number().over(Window.partitionBy(_PK).orderBy(*_order(order)))).drop(_PK)
+    if not hot:
+        return plain
+    rows = rows.where(_key_hash().isin(hot)).withColumn(_SLICE, _slice_of(split_minutes))
     w = Window.partitionBy(_PK, _SLICE).orderBy(*_order(order))
     before = Window.partitionBy(_PK).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -188,12 +208,13 @@ def version_number(
         .withColumn("_cd_offset", F.coalesce(F.sum("_cd_n").over(before), F.lit(0)))
         .drop("_cd_n")
     )
-    return (
+    sliced = (
         rows.withColumn("_cd_local", F.row_number().over(w))
         .join(offsets, [_PK, _SLICE], "left")
         .withColumn("rn", (F.col("_cd_local") + F.col("_cd_offset")).cast("int"))
         .drop(_PK, _SLICE, "_cd_local", "_cd_offset")
     )
+    return plain.unionByName(sliced)
 
 
 def _latest_struct(latest_order: Sequence[str]) -> Column:
@@ -245,5 +266,6 @@ def detect_changes(projected: DataFrame, stored: DataFrame, model: FeedModel) ->
         model.settings.split_minutes,
         stored=stored,
         latest_order=model.latest_order,
+        hot_rows=model.settings.hot_rows,
     )
     return changed_rows_filter(lagged).select(f"{RAW}.*")

@@ -155,7 +155,9 @@ class Vault:
     def _read_all(self, table: str) -> DataFrame:
         # A table no load has written yet reads as empty with its schema.
         if not path_exists(self.spark, self.table_path(table)):
-            return self.spark.createDataFrame([], _with_load_id(self.schemas[table]))
+            # Written so that the optimizer sees it is empty, and leaves out joins with it.
+            columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in _with_load_id(self.schemas[table]).fields]
+            return self.spark.range(1).where(F.lit(False)).select(*columns)
         return (
             self.spark.read.schema(_with_load_id(self.schemas[table]))
             .option("basePath", self.table_path(table))

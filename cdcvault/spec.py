@@ -71,15 +71,17 @@ class Settings:
     * ``type_key``: ``"raw"`` joins the type parts without separator, so
       ``('ab', 'a')`` and ``('a', 'ba')`` share a key; ``"separated"`` keeps
       every distinct pair apart (and changes the key values).
-    * ``split_minutes``: per-key windows are split into time slices of this
-      width so a key holding a large share of the feed is spread over many
-      tasks; ``None`` keeps each key in one window partition.
+    * ``split_minutes``: the changes of keys with more than ``hot_rows`` of them
+      are split into time slices of this width, so that a key holding a large
+      share of the feed is spread over many tasks; ``None`` keeps each key in
+      one window partition.
     """
 
     dedupe_links: bool = False
     null_keys: str = "keep"
     type_key: str = "raw"
     split_minutes: int | None = 60
+    hot_rows: int = 1_000_000
 
     def __post_init__(self) -> None:
         if self.null_keys not in ("keep", "skip"):

@@ -40,8 +40,8 @@ def test_slicing_gives_the_same_delta(spark, small_tables):
     stored = compute_delta(load_window_filter(feed, "stamp", "2023-01-01", "2024-02-01"), empty_sat(spark), TRANSACTIONS, "PG")
     stored = stored.select(*SAT.fieldNames())
     results = []
-    for split in (None, 1, 60, 24 * 60):
-        model = TRANSACTIONS.with_settings(split_minutes=split)
+    for split, hot_rows in ((None, 0), (1, 0), (60, 20), (24 * 60, 0)):  # 20: some keys are hot, most are not
+        model = TRANSACTIONS.with_settings(split_minutes=split, hot_rows=hot_rows)
         results.append(rows_of(compute_delta(stage, stored, model, "PG")))
     assert results[0] == results[1] == results[2] == results[3]
     assert len(results[0]) > 0
@@ -55,11 +55,11 @@ def test_version_number_and_reverse_lag_match_unsliced(spark, small_tables):
     order = order_columns(TRANSACTIONS)
     cols = ["transactions_sk", "src_change_dtm", "row_hash", "rn"]
     a = rows_of(cd.version_number(projected, "transactions_sk", order, None).select(*cols))
-    b = rows_of(cd.version_number(projected, "transactions_sk", order, 30).select(*cols))
+    b = rows_of(cd.version_number(projected, "transactions_sk", order, 30, hot_rows=20).select(*cols))
     assert a == b
     nxt = [
         rows_of(
-            cd.previous_in_key(projected, "transactions_sk", order, "row_hash", "n", split, reverse=True).select(
+            cd.previous_in_key(projected, "transactions_sk", order, "row_hash", "n", split, reverse=True, hot_rows=20).select(
                 "transactions_sk", "src_change_dtm", "row_hash", "n"
             )
         )
@@ -115,5 +115,5 @@ def test_satellite_does_not_depend_on_window_cuts(spark, changes, cuts):
     for table in ("hs_transactions", "ls_transactions_clients", "h_transactions"):
         assert rows_of(one.read(table)) == rows_of(many.read(table))
     sat = many.read("hs_transactions")
-    lagged = cd.previous_in_key(sat, "transactions_sk", ["row_hash"], "row_hash", "p", 60)
+    lagged = cd.previous_in_key(sat, "transactions_sk", ["row_hash"], "row_hash", "p", 60, hot_rows=0)
     assert lagged.where(F.col("row_hash") == F.col("p")).count() == 0

@@ -25,6 +25,13 @@ def test_delta_plan_is_jvm_only(spark, small_tables):
         assert python_node not in plan
 
 
+def test_first_delta_reads_the_stage_once(spark, small_tables):
+    feed = cdc_scan(spark, f"{small_tables}/transactions_changes.parquet", TRANSACTIONS.schema)
+    stored = spark.createDataFrame([], TRANSACTIONS.target_schema("hs_transactions")).limit(0)
+    plan = plan_of(compute_delta(load_window_filter(feed, "stamp", "2024-02-01", "2026-07-01"), stored, TRANSACTIONS, "PG"))
+    assert plan.count("FileScan") == plan.count("Exchange hashpartitioning") == plan.count("Window [") == 1
+
+
 def test_schema_is_checked_before_reading(spark, small_tables):
     import pytest
     from pyspark.sql import types as T
