@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from cdcvault.llm.joins import broadcast_if_small
 
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<!\[CDATA\[|<[!?][^>]*>"""
+    r"""<!--.*?(?:-->|\Z)|<svg(?:\s(?:[^<>"']|"[^"<]*"|'[^'<]*')*+)?(?<=/)>|<svg/>"""
+    r"""|<(script|style|noscript|template|textarea|title|svg|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)|<!\[CDATA\[|<[!?][^>]*>"""
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"<]*"|'[^'<]*')*+)>?|([^<]+|<)""",
     re.S | re.I,
 )
@@ -42,6 +43,13 @@ SIDE_WORDS = frozenset(
     "pagination pager toolbar widget login signup search hidden".split()
 )
 """Words in a class, id or role that mark what isn't part of an article, unless the element contains the article."""
+PLAIN_WORDS = frozenset(
+    "site page main top bottom left right list section area box block wrap wrapper container content inner outer bar item "
+    "items link links thread primary secondary global user users post entry".split()
+)
+"""Words that can stand beside side words in an id. With any others, as in "comments-in-python", it names a part of the article."""
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADER_WORDS = frozenset({"header", "masthead"})
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split()
@@ -92,20 +100,25 @@ def _marked(name: str) -> bool:
     return name.split(".")[0] in MAIN
 
 
-def _describe(tag: str, attributes: str) -> _Open:
-    """An element with its name in wrappers, and whether it is marked as no part of an article."""
-    hidden, worded, name, body = False, False, tag, tag in ("html", "body", *MAIN)
+def _describe(tag: str, attributes: str, in_article: bool) -> _Open:
+    """An element with its name in wrappers, and whether it is marked as no part of an article.
+
+    Side words don't mark headings, and a header inside an article holds its headline.
+    """
+    hidden, worded, name, body = False, False, tag, tag in ("html", "body", *MAIN, *HEADINGS)
+    side_words = SIDE_WORDS - HEADER_WORDS if in_article else SIDE_WORDS
     for key, *values in _ATTRIBUTE.findall(attributes) if attributes else ():
         key, value = key.lower(), "".join(values)
         if key == "hidden" or key == "aria-hidden" and value.lower() == "true":
             hidden = True
         elif key in ("class", "id", "role"):
-            worded |= any(w.lower() in SIDE_WORDS for w in _WORDS.findall(value))
+            words = {w.lower() for w in _WORDS.findall(value)}
+            worded |= bool(words & side_words) and (key != "id" or words <= SIDE_WORDS | PLAIN_WORDS)
             if key == "class" and value.split() and not _marked(name):
                 name = f"{tag}.{value.split()[0]}"
         elif key == "itemprop" and value == "articleBody":
             name, body = "article", True
-    fixed = tag in SIDE_TAGS or hidden and tag not in ("html", "body")
+    fixed = tag in SIDE_TAGS and not (in_article and tag == "header") or hidden and tag not in ("html", "body")
     return _Open(tag, name, fixed or worded and not body, worded and not body and not fixed)
 
 
@@ -169,7 +182,7 @@ def blocks(page: str) -> list[tuple[tuple[tuple[str, bool], ...], str]]:
             elif tag not in EMPTY:
                 if stack and (stack[-1].tag == "p" or stack[-1].tag == tag and tag in ("li", "tr", "td", "th", "dt", "dd", "option")):
                     stack.pop()
-                stack.append(_describe(tag, attributes))
+                stack.append(_describe(tag, attributes, any(_marked(e.name) for e in stack)))
     block()
     _spare_containers(found)
     return [(tuple((e.name, e.side) for e in path), text) for path, text in found]
