@@ -108,13 +108,14 @@ def separated_hash_key(*parts: str | Column) -> Column:
     return F.md5(F.concat(*encoded))
 
 
-def row_hashdiff(parts: Iterable[tuple[str, bool]]) -> Column:
+def row_hashdiff(parts: Iterable[tuple[str | tuple[str, ...], bool]]) -> Column:
     """Fingerprint of a change over its tracked attributes; never NULL.
 
     ``parts`` lists ``(column, hashed)`` in order.  A hashed part enters as the
-    MD5 of its text, a plain part as its text; NULL parts are skipped.
+    MD5 of its text, a plain part as its text; NULL parts are skipped.  Several
+    columns in place of one enter as their :func:`composite_hash_key`.
     """
-    pieces = [hub_hash_key(c) if hashed else text(c) for c, hashed in parts]
+    pieces = [composite_hash_key(*c) if isinstance(c, tuple) else hub_hash_key(c) if hashed else text(c) for c, hashed in parts]
     return F.md5(F.concat_ws("", *pieces))
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cdcvault.jobs.blocks import DELTA_SQL, WATERMARK
+from cdcvault.jobs.blocks import DELTA_SQL, LAGGED_SQL, WATERMARK
 from cdcvault.jobs.common import (
     DEFAULT_END,
     THREE_ENDS,
@@ -22,6 +23,7 @@ from cdcvault.jobs.common import (
 from cdcvault.operators.contract import ContractViolation, contract_violations, split_quarantine
 from cdcvault.plans.backfill import run_backfill
 from cdcvault.plans.compaction import compact
+from cdcvault.plans.fingerprints import change_fingerprints
 from cdcvault.plans.load import REPORT_SCHEMA, compute_delta, run_load
 from cdcvault.plans.state import latest_versions
 from cdcvault.operators.projection import load_window_filter
@@ -374,3 +376,32 @@ def vault_compaction(spark: SparkSession, tables_dir: str, ends: tuple[datetime,
     after = rows("rows_after")
     run_load(spark, vault, TRANSACTIONS, feed, end=ends[-1])
     return before.join(after, "table_name").join(rows("rows_final"), "table_name")
+
+
+WITH_SUBTYPE = replace(
+    TRANSACTIONS,
+    hashdiff=(("amount", False), ("date", False), (("transaction_type", "subtype"), True), ("product_company", True), ("operation", False)),
+)
+"""The transaction vault with a fingerprint that also tracks the subtype."""
+
+CHANGE_TRACKED_ATTRIBUTES_SQL = f"""
+WITH stored AS (
+    SELECT transactions_sk, md5(concat_ws('', CAST(amount AS VARCHAR), CAST(transaction_dtm AS VARCHAR), type_sk, company_sk, src_action_type)) AS hash
+    FROM ({DELTA_SQL.replace("2026-07-01", "2025-06-01")})
+    QUALIFY row_number() OVER (PARTITION BY transactions_sk ORDER BY src_change_dtm DESC, hash DESC) = 1)
+SELECT {", ".join(SAT_COLUMNS)}
+FROM ({LAGGED_SQL.replace("2024-02-01", "2025-06-01").replace("md5(transaction_type)", "md5(concat_ws('', transaction_type, subtype))")})
+LEFT JOIN stored USING (transactions_sk)
+WHERE row_hash <> CASE prev_row_hash WHEN '0' THEN coalesce(hash, '0') ELSE prev_row_hash END
+"""
+
+
+def change_tracked_attributes(spark: SparkSession, tables_dir: str, ends: tuple[datetime, ...] = THREE_ENDS) -> DataFrame:
+    """Versions that the last load appends once the subtype is tracked and the stored history is converted."""
+    vault = new_vault(spark, tables_dir)
+    feed = transactions_feed(spark, tables_dir)
+    for end in ends[:-1]:
+        run_load(spark, vault, TRANSACTIONS, feed, end=end)
+    change_fingerprints(vault, WITH_SUBTYPE, ("amount", "transaction_dtm", "type_sk", "company_sk", "src_action_type"))
+    last = run_load(spark, vault, WITH_SUBTYPE, feed, end=ends[-1])
+    return vault.read("hs_transactions", with_load_id=True).where(F.col("load_id") == last.load_id).drop("load_id")

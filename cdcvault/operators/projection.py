@@ -66,7 +66,7 @@ def _derive(model: FeedModel, kind: str, sources: tuple[str, ...], src_system: s
 
 
 def hashed_columns(model: FeedModel) -> list[str]:
-    cols = [c for c, _ in model.hashdiff]
+    cols = [name for c, _ in model.hashdiff for name in (c if isinstance(c, tuple) else (c,))]
     for d in model.delta:
         if d.kind in (TEXT, HUB_KEY, LINK_KEY, TYPE_KEY):
             cols.extend(d.sources)

@@ -101,7 +101,7 @@ class FeedModel:
     key: str  # feed column holding the business key
     stamp: str  # feed column holding the change time
     operation: str | None  # feed column holding the change kind, if any
-    hashdiff: tuple[tuple[str, bool], ...]  # (feed column, hashed) parts
+    hashdiff: tuple[tuple[str | tuple[str, ...], bool], ...]  # (feed column or columns, hashed) parts
     delta_table: str  # stage name of the stored delta
     delta: tuple[Derive, ...]  # delta columns in order
     delta_key: str  # delta column of the satellite's hash key

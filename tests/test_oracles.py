@@ -28,6 +28,7 @@ CASES = [
     ("catch_up_daily_loads", loads.catch_up_daily_loads, loads.CATCH_UP_DAILY_LOADS_SQL),
     ("link_transactions_clients_dedup", loads.link_transactions_clients_dedup, loads.LINK_TRANSACTIONS_CLIENTS_DEDUP_SQL),
     ("hub_clients_skip_null_keys", loads.hub_clients_skip_null_keys, loads.HUB_CLIENTS_SKIP_NULL_KEYS_SQL),
+    ("change_tracked_attributes", loads.change_tracked_attributes, loads.CHANGE_TRACKED_ATTRIBUTES_SQL),
     ("load_events_vault", loads.load_events_vault, loads.LOAD_EVENTS_VAULT_SQL),
     ("stream_incremental_load", streams.stream_incremental_load, streams.STREAMED_SAT_SQL),
     ("most_changed_transactions", reports.most_changed_transactions, reports.MOST_CHANGED_TRANSACTIONS_SQL),
