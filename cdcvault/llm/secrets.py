@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -101,8 +103,9 @@ def secret_spans(text: str) -> list[tuple[int, int, int]]:
     """All spans, sorted. A literal that a fixed pattern already covers in part is not repeated."""
     spans = fixed_patterns(text)
     if "=" in text or ":" in text:
-        fixed = sorted((b, e) for b, _, e in spans)
-        spans += [(b, 3, e) for b, e in secret_literals(text) if not any(x < e and b < y for x, y in fixed)]
+        begins = sorted(b for b, _, _ in spans)
+        reached = [0, *accumulate((e for _, _, e in sorted(spans)), max)]  # greatest end of the first spans
+        spans += [(b, 3, e) for b, e in secret_literals(text) if reached[bisect_left(begins, e)] <= b]
     return sorted(spans)
 
 
