@@ -23,9 +23,11 @@ from cdcvault.jobs.common import (
 from cdcvault.operators.contract import ContractViolation, contract_violations, split_quarantine
 from cdcvault.plans.backfill import run_backfill
 from cdcvault.plans.compaction import compact
+from cdcvault.plans.derived import FOLLOWED, SNAPSHOTS, TURNOVER, DerivedTable, monthly_turnover
 from cdcvault.plans.fingerprints import change_fingerprints
 from cdcvault.plans.load import REPORT_SCHEMA, compute_delta, run_load
 from cdcvault.plans.state import latest_versions
+from cdcvault.sources.vault_store import Vault
 from cdcvault.operators.projection import load_window_filter
 from cdcvault.presets import CATEGORIES, EVENTS, TRANSACTIONS, TRANSACTIONS_NARROW
 
@@ -405,3 +407,39 @@ def change_tracked_attributes(spark: SparkSession, tables_dir: str, ends: tuple[
     change_fingerprints(vault, WITH_SUBTYPE, ("amount", "transaction_dtm", "type_sk", "company_sk", "src_action_type"))
     last = run_load(spark, vault, WITH_SUBTYPE, feed, end=ends[-1])
     return vault.read("hs_transactions", with_load_id=True).where(F.col("load_id") == last.load_id).drop("load_id")
+
+
+def _followed(spark: SparkSession, tables_dir: str, table: DerivedTable, ends: tuple[datetime, ...]) -> Vault:
+    vault = new_vault(spark, tables_dir, FOLLOWED)
+    feed = transactions_feed(spark, tables_dir)
+    for end in ends:
+        run_load(spark, vault, FOLLOWED, feed, end=end, derived=[table])
+    return vault
+
+
+def snapshot_index(spark: SparkSession, tables_dir: str, ends: tuple[datetime, ...] = THREE_ENDS) -> DataFrame:
+    """The version and links each transaction had at every month's start, extended by three loads."""
+    return _followed(spark, tables_dir, SNAPSHOTS, ends).read(SNAPSHOTS.table)
+
+
+SNAPSHOT_INDEX_SQL = f"""
+SELECT snapshot_dtm, transactions_sk, src_change_dtm, row_hash, transactions_clients_sk, transactions_categories_sk
+FROM range(TIMESTAMP '2024-03-01', TIMESTAMP '2026-07-02', INTERVAL 1 MONTH) AS r(snapshot_dtm)
+JOIN ({DELTA_SQL}) ON src_change_dtm <= snapshot_dtm
+QUALIFY row_number() OVER (PARTITION BY snapshot_dtm, transactions_sk ORDER BY src_change_dtm DESC, row_hash DESC) = 1
+"""
+
+
+def merchant_monthly_turnover(spark: SparkSession, tables_dir: str, ends: tuple[datetime, ...] = THREE_ENDS) -> DataFrame:
+    """Transactions and amounts per merchant and month, brought up to date by three loads."""
+    return monthly_turnover(_followed(spark, tables_dir, TURNOVER, ends))
+
+
+MERCHANT_MONTHLY_TURNOVER_SQL = f"""
+SELECT company_sk, CAST(date_trunc('month', transaction_dtm) AS DATE) AS month, min(company_name) AS company_name,
+       count(*) AS transactions, CAST(sum(coalesce(amount, 0)) AS BIGINT) AS total_amount
+FROM (SELECT * FROM ({DELTA_SQL})
+      QUALIFY row_number() OVER (PARTITION BY transactions_sk ORDER BY src_change_dtm DESC, row_hash DESC) = 1)
+WHERE transaction_dtm IS NOT NULL AND coalesce(src_action_type, '') NOT IN ('D', 'd')
+GROUP BY company_sk, month
+"""

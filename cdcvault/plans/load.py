@@ -11,7 +11,7 @@
    the load would otherwise change what a lazily re-evaluated delta returns);
 4. optionally validate the delta against the stage contract;
 5. append each chosen target's rows under the load's id, and bring the newest
-   versions up to date with the satellite;
+   versions up to date with the satellite, and tables derived from it likewise;
 6. append the log row last, which commits the load.
 
 Only the window bounds, row counts and at most one contract-breaking row come
@@ -33,6 +33,7 @@ from cdcvault.operators.change_detection import detect_changes
 from cdcvault.operators.contract import ContractViolation, enforce_contract
 from cdcvault.operators.loaders import target_rows
 from cdcvault.operators.projection import change_projection, hash_stage_projection, load_window_filter
+from cdcvault.plans.derived import DerivedTable, check_followed
 from cdcvault.plans.state import State, stored_state, write_state
 from cdcvault.sources.feed import SOURCE_FILE, check_files
 from cdcvault.sources.vault_store import LOG_TABLE, Vault
@@ -134,6 +135,7 @@ def run_load(
     end_from_batch: bool = False,
     on_write: Callable[[str], None] | None = None,
     parallel: int = 4,
+    derived: Sequence[DerivedTable] = (),
 ) -> LoadResult:
     """Run one load of ``feed`` into ``vault``; see the module docstring.
 
@@ -144,9 +146,10 @@ def run_load(
     ``extra_stages`` are further ``(name, feed, stamp column)`` feeds staged
     for the same window.  ``on_write`` is called with each table name after
     its write.  ``parallel`` targets are written at a time; they all read
-    the same stored delta, so their order does not matter.
+    the same stored delta, so their order does not matter.  ``derived`` tables
+    are extended before the log row, so they show the load when the vault does.
     """
-    vault.ensure_tables(model.table_schemas())
+    vault.ensure_tables(model.table_schemas() | {d.table: d.schema for d in derived})
     upto, mark = vault.log_state(model.log_table, src_system)
     load_id = upto + 1
     if begin is None:
@@ -192,7 +195,8 @@ def run_load(
     notify(model.feed)
 
     stage = vault.read_stage(model.feed, model.schema)
-    state = stored_state(vault, model, upto)
+    before = state = stored_state(vault, model, upto)
+    check_followed(vault, model, before, derived)
     delta_rows = vault.write_stage(model.delta_table, compute_delta(stage, state.rows, model, src_system))
     counts.append((model.delta_table, delta_rows))
     delta = vault.read_stage(model.delta_table, model.delta_schema())
@@ -212,6 +216,9 @@ def run_load(
     vault.clear_attempt(load_id, {t.table for t in chosen})
     written, state = write_targets(vault, model, delta, delta_rows, state, chosen, upto, load_id, notify, parallel)
     counts.extend(written)
+    for table in derived:
+        counts.append((table.table, vault.write(table.table, table.rows(delta, before.rows, begin, end), load_id)))
+        notify(table.table)
 
     log_row = (
         model.log_table,

@@ -29,6 +29,7 @@ class State:
     start: int | None = None  # load that wrote the last whole copy; None if the vault has none
     copied: int | None = None  # the copy's rows
     added: int = 0  # rows appended since
+    last: int | None = None  # latest load that extended the state
 
     def logged(self, model: FeedModel) -> tuple:
         """The columns that describe the state in a load's log row."""
@@ -46,9 +47,12 @@ def stored_state(vault: Vault, model: FeedModel, upto: int | None = None) -> Sta
     known = vault.log_with_ids().where((F.col("state_table") == model.state_table) & (F.col(LOAD_ID) <= upto))
     last = known.agg(F.max(F.struct(LOAD_ID, "state_start", "state_copied", "state_added")).alias("s")).first()["s"]
     if last is None or not path_exists(vault.spark, vault.partition_path(model.state_table, last.state_start)):
-        return State(vault.read(model.sat_table, upto).select(names))
+        satellite = vault.read(model.sat_table, upto)
+        types = model.state_schema()
+        return State(satellite.select(*[F.col(n) if n in satellite.columns else F.lit(None).cast(types[n].dataType).alias(n) for n in names]))
     table = vault.read(model.state_table, upto, with_load_id=True)
-    return State(table.where(F.col(LOAD_ID) >= last.state_start).select(names), last.state_start, last.state_copied, last.state_added)
+    rows = table.where(F.col(LOAD_ID) >= last.state_start).select(names)
+    return State(rows, last.state_start, last.state_copied, last.state_added, last[LOAD_ID])
 
 
 def latest_versions(vault: Vault, model: FeedModel, upto: int | None = None) -> DataFrame:
@@ -58,11 +62,12 @@ def latest_versions(vault: Vault, model: FeedModel, upto: int | None = None) ->
 
 def write_state(vault: Vault, model: FeedModel, state: State, delta: DataFrame, delta_rows: int, load_id: int) -> State:
     """Bring the state up to date with the versions that load ``load_id`` appends."""
-    appended = delta.select(*[F.col(src).alias(out) for out, src in model.target(model.sat_table).columns])
+    columns = {name: name for name in model.carried} | dict(model.target(model.sat_table).columns)
+    appended = delta.select(*[F.col(src).alias(out) for out, src in columns.items()])
     whole = state.copied is None or state.added + delta_rows > state.copied
     versions = appended.select(state.rows.columns)
     if whole:
         versions = versions.unionByName(state.rows)
-    newest = latest_per_key(versions, model.delta_key, model.latest_order)
+    newest = latest_per_key(versions, model.delta_key, tuple(dict.fromkeys(model.latest_order + model.carried)))
     rows = vault.write(model.state_table, newest.withColumn(WHOLE, F.lit(whole)), load_id)
     return State(state.rows, load_id, rows) if whole else replace(state, added=state.added + rows)

@@ -115,6 +115,9 @@ class FeedModel:
     # Satellite columns that order stored versions after ``src_change_dtm``
     # to find the latest one; must match the leading part of ``order``.
     latest_order: tuple[str, ...] = ("row_hash",)
+    # Delta columns that the table of newest versions keeps too, for derived tables that
+    # each load extends (see :mod:`cdcvault.plans.derived`).
+    carried: tuple[str, ...] = ()
     # ``hashdiff`` or ``exact`` (NULL-aware, equal exactly when values are).
     row_hash_kind: str = "hashdiff"
     # Declared NOT NULL delta columns and one-character columns, checked by
@@ -164,7 +167,9 @@ class FeedModel:
     def state_schema(self) -> T.StructType:
         sat = self.target_schema(self.sat_table)
         names = dict.fromkeys((self.delta_key, "src_change_dtm", *self.latest_order))
-        return T.StructType([sat[n] for n in names] + [T.StructField(WHOLE, T.BooleanType())])
+        delta = self.delta_schema()
+        carried = [delta[n] for n in self.carried if n not in names]
+        return T.StructType([sat[n] for n in names] + carried + [T.StructField(WHOLE, T.BooleanType())])
 
     @property
     def groups(self) -> tuple[str, ...]:

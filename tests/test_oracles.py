@@ -29,6 +29,8 @@ CASES = [
     ("link_transactions_clients_dedup", loads.link_transactions_clients_dedup, loads.LINK_TRANSACTIONS_CLIENTS_DEDUP_SQL),
     ("hub_clients_skip_null_keys", loads.hub_clients_skip_null_keys, loads.HUB_CLIENTS_SKIP_NULL_KEYS_SQL),
     ("change_tracked_attributes", loads.change_tracked_attributes, loads.CHANGE_TRACKED_ATTRIBUTES_SQL),
+    ("snapshot_index", loads.snapshot_index, loads.SNAPSHOT_INDEX_SQL),
+    ("merchant_monthly_turnover", loads.merchant_monthly_turnover, loads.MERCHANT_MONTHLY_TURNOVER_SQL),
     ("load_events_vault", loads.load_events_vault, loads.LOAD_EVENTS_VAULT_SQL),
     ("stream_incremental_load", streams.stream_incremental_load, streams.STREAMED_SAT_SQL),
     ("most_changed_transactions", reports.most_changed_transactions, reports.MOST_CHANGED_TRANSACTIONS_SQL),
