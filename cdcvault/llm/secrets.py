@@ -41,8 +41,9 @@ WEIGHTS = {
     "file": -1.5, "path": -1.5, "url": -1.5, "length": -2.0, "type": -2.0, "count": -2.0, "field": -2.0,
 }
 _PLACEHOLDER = re.compile(
-    r"(?i)example|changeme|change_me|placeholder|redacted|dummy|sample|your[_-]|\A(?:x+|\*+|\.+|none|null|true|false|todo)\Z|\$\{|\{\{|%\("
+    r"(?i)example|changeme|change_me|placeholder|redacted|dummy|sample|your[_-]|\$\{|\{\{|%\("
 )
+_EMPTY = re.compile(r"(?i)x+|\*+|\.+|none|null|true|false|todo")
 THRESHOLD = 4.5
 
 
@@ -54,49 +55,92 @@ def fixed_patterns(text: str) -> list[tuple[int, int, int]]:
     return spans + [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
 
 
-def assignments(text: str) -> Iterator[tuple[str, int, int, bool]]:
-    """``(name, begin, end, quoted)`` of each value that is assigned to a name."""
-    done = 0
-    for sign in _OPERATOR.finditer(text):
-        end = sign.start()
+def assignments(text: str) -> Iterator[tuple[str, int, int, bool, bool]]:
+    """``(name, begin, end, quoted, plain)`` of each value that is assigned to a name.
+
+    An unquoted value reaches to the end of its unbroken run of characters, further assignments in it
+    included; ``plain`` is false if it has such.  Each run is read once.
+    """
+    done = run_end = 0
+    signs = [(m.start(), m.end()) for m in _OPERATOR.finditer(text)]
+    for i, (sign, after) in enumerate(signs):
+        end = sign
         while end > done and text[end - 1] in " \t\"'":
             end -= 1
         begin = end
         while begin > done and text[begin - 1] in _NAME:
             begin -= 1
-        done = sign.end()
-        if begin < end and (value := _VALUE.match(text, sign.end())):
-            group = value.lastindex
-            yield text[begin:end], value.start(group), value.end(group), group < 3
+        done = after
+        if begin == end:
+            continue
+        value = after, run_end
+        quoted = False
+        if after >= run_end:
+            found = _VALUE.match(text, after)
+            if not found:
+                continue
+            value = found.span(found.lastindex)
+            quoted = found.lastindex < 3
+            if not quoted:
+                run_end = value[1]
+        yield text[begin:end], *value, quoted, i + 1 == len(signs) or signs[i + 1][0] >= value[1]
 
 
 def _name_score(name: str) -> float:
     return sum(WEIGHTS.get(part.lower(), 0.0) for part in _PARTS.findall(name))
 
 
-def _literal_score(value: str) -> float:
-    """Adds up to three points for literals that are long and varied, and takes some from others."""
-    if len(value) < 6 or " " in value or _PLACEHOLDER.search(value):
-        return -10.0
-    n = len(value)
-    bits = -sum(c / n * math.log2(c / n) for c in Counter(value).values())
-    kinds = sum(bool(re.search(p, value)) for p in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
-    return min(bits, 4.0) / 2 + (kinds - 1) / 2 - (1.5 if value.isalpha() else 0)
+def _kind(char: str) -> int:
+    return 0 if "a" <= char <= "z" else 1 if "A" <= char <= "Z" else 2 if "0" <= char <= "9" else 3
+
+
+def _literal_scores(text: str, begins: list[int], end: int) -> Iterator[tuple[int, float]]:
+    """For literals that share their end: at most three points for each that is long and varied, less for others.
+
+    Goes from the shortest to the longest, so that shared characters are counted once.
+    """
+    counts: Counter[str] = Counter()
+    kinds: set[int] = set()
+    letters, read = True, end
+    first = min(begins)
+    marks = [m.start() for m in _PLACEHOLDER.finditer(text, first, end)]
+    for begin in sorted(begins, reverse=True):
+        part = text[begin:read]
+        counts.update(part)
+        kinds.update(map(_kind, set(part)))
+        letters = letters and (part.isalpha() or not part)
+        read = begin
+        n = end - begin
+        if n < 6 or " " in counts or (marks and marks[-1] >= begin) or _EMPTY.fullmatch(text, begin, end):
+            yield begin, -10.0
+            continue
+        bits = -math.fsum(c / n * math.log2(c / n) for c in counts.values())
+        yield begin, min(bits, 4.0) / 2 + (len(kinds) - 1) / 2 - (1.5 if letters else 0)
 
 
 def secret_literals(text: str) -> list[tuple[int, int]]:
     """Spans of literals whose own or inherited names say that they are secret."""
     constants: dict[str, tuple[int, int]] = {}
     names: dict[tuple[int, int], float] = {}
-    for name, begin, end, quoted in assignments(text):
-        value = text[begin:end]
-        span = constants.get(value) if not quoted and _REFERENCE.match(value) else None
-        if span is None and (quoted or not value.isalpha()):
+    for name, begin, end, quoted, plain in assignments(text):
+        span = None
+        if not quoted and plain and _REFERENCE.match(text, begin, end):
+            span = constants.get(text[begin:end])
+        if span is None and (quoted or not plain or not text[begin:end].isalpha()):
             span = begin, end
         if span:
             constants[name] = span
             names[span] = max(names.get(span, 0.0), _name_score(name))
-    return [s for s, score in names.items() if score > 0 and score + _literal_score(text[s[0] : s[1]]) >= THRESHOLD]
+    by_end: dict[int, list[int]] = {}
+    for (begin, end), score in names.items():
+        if score > 0:
+            by_end.setdefault(end, []).append(begin)
+    return [
+        (begin, end)
+        for end, begins in by_end.items()
+        for begin, score in _literal_scores(text, begins, end)
+        if names[begin, end] + score >= THRESHOLD
+    ]
 
 
 def secret_spans(text: str) -> list[tuple[int, int, int]]:
