@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cdcvault.llm.textarrays import byte_table, word_slices
+from cdcvault.llm.textarrays import byte_table, mix, word_slices
 
 # Words are runs of letters, digits and characters beyond ASCII.
 WORD_BYTES = byte_table("".join(chr(i) for i in range(128) if not chr(i).isalnum()))
@@ -30,7 +30,10 @@ BLOCK_WORDS = 4_000_000
 
 @dataclass
 class Windows:
-    """Windows of a block of items, sorted by the hash of their rarest word."""
+    """Different windows of a block of items, sorted by the hash of their rarest word.
+
+    Window i occurs in the items ``owners[owner_bounds[i]:owner_bounds[i + 1]]``.
+    """
 
     words: np.ndarray
     keys: np.ndarray
@@ -38,6 +41,7 @@ class Windows:
     lengths: np.ndarray
     offsets: np.ndarray
     owners: np.ndarray
+    owner_bounds: np.ndarray
     items: list[str | None]
     maybe: np.ndarray
 
@@ -92,12 +96,27 @@ def build_windows(items: list, bounds: np.ndarray, hashes: np.ndarray, counts: n
         rarest.append(views.argmin(1))
     begins, lengths, owners, rarest = (np.concatenate(x) for x in (begins, lengths, owners, rarest))
     keys = hashes[begins + rarest]
-    order = np.argsort(keys, kind="stable")
+    sums = np.zeros(len(begins), np.uint64)
+    for k in range(int(lengths.max())):
+        sums += np.where(k < lengths, mix(hashes[np.minimum(begins + k, len(hashes) - 1)] + np.uint64(k)), np.uint64(0))
+    order = np.lexsort((sums, lengths, keys))
+    keys, begins, lengths, rarest, owners = (x[order] for x in (keys, begins, lengths, rarest, owners))
+    first = np.flatnonzero(_differ_from_previous(hashes, begins, lengths))
     return Windows(
-        hashes, keys[order], begins[order], lengths[order], rarest[order], owners[order], items, _membership(keys)
+        hashes, keys[first], begins[first], lengths[first], rarest[first], owners, np.append(first, len(owners)), items, _membership(keys)
     )
 
 
+def _differ_from_previous(hashes: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Whether each window has other words than the one before it."""
+    differs = np.ones(len(begins), bool)
+    differs[1:] = lengths[1:] != lengths[:-1]
+    for k in range(int(lengths.max())):
+        both = np.flatnonzero(~differs & (k < lengths))
+        differs[both] = hashes[begins[both] + k] != hashes[begins[both - 1] + k]
+    return differs
+
+
 def matches(words: np.ndarray, doc_begin: np.ndarray, doc_end: np.ndarray, w: Windows) -> tuple[np.ndarray, np.ndarray]:
     """Begins in ``words`` and numbers of all windows that occur; the bounds are those of each word's document."""
     spots = np.flatnonzero(w.maybe[_low_bits(words)])
@@ -136,7 +155,8 @@ def _scan(batches: Iterator[pa.RecordBatch], windows: Windows | None) -> Iterato
                 spans = zip((begins[mine] - found.bounds[row]).tolist(), windows.lengths[which[mine]].tolist())
                 row += found.first_row
                 before[row] = _merged([*zip(before[row][::2], before[row][1::2]), *((b, b + n) for b, n in spans)])
-                owners = {windows.items[i] for i in np.unique(windows.owners[which[mine]]).tolist()} - {None}
+                held = [windows.owners[windows.owner_bounds[i] : windows.owner_bounds[i + 1]] for i in np.unique(which[mine])]
+                owners = {windows.items[i] for i in np.unique(np.concatenate(held)).tolist()} - {None}
                 names[row] = sorted({*names[row], *owners})
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array(counts), pa.array(before, pa.list_(pa.int64())), pa.array(names, pa.list_(pa.string()))],

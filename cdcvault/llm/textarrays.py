@@ -23,15 +23,19 @@ _CODES = np.random.Generator(np.random.PCG64(7)).integers(0, 2**64, 256, dtype=_
 
 
 def byte_table(separators: str) -> np.ndarray:
-    """Maps a text byte to its lower-case form (A-Z only), or to 0 if it separates words."""
+    """Maps a text byte to its lower-case form (A-Z only), or to 0 if it separates words.
+
+    A NUL character that doesn't separate words takes the place of an "A", which no lower-case text has.
+    """
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
+    table[0] = ord("A")
     table[[ord(c) for c in separators]] = 0
     return table
 
 
-WHITE_SPACE = byte_table("\x00 \t\n\v\f\r")
-"""Words are runs without white space; a NUL character also ends a word."""
+WHITE_SPACE = byte_table(" \t\n\v\f\r")
+"""Words are runs without white space."""
 
 
 @dataclass

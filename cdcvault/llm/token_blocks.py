@@ -6,8 +6,8 @@ patched frame of reference: the block's minimum is subtracted, the rest is packe
 as nine tenths of the block need, and the high bits of larger values go to a list of exceptions.
 An index of block starts gives access to any position without unpacking what lies before it.
 
-Segment layout, little endian: ``HEADER`` (magic, documents, ids, exceptions), document ids
-(int64), document lengths (int64), then per block its start in the packed words (uint32), first
+Segment layout, little endian: ``HEADER`` (magic, documents, how many of them have no id, ids,
+exceptions), document ids (int64), document lengths (int64), then per block its start in the packed words (uint32), first
 exception (uint32), minimum (uint32) and width (uint8), then the exceptions' places (uint8) and
 high bits (uint32), then the packed words (uint64).
 """
@@ -32,8 +32,8 @@ BLOCK = 256
 PACKED_SHARE = 0.9
 """Share of a block's values that must fit its width; the rest become exceptions."""
 SEGMENT_IDS = 1 << 20
-HEADER = struct.Struct("<4sIQQ")
-MAGIC = b"TPFR"
+HEADER = struct.Struct("<4sIIQQ")
+MAGIC = b"TPF2"
 SEGMENT_SCHEMA = "part int, position long, n_ids long, segment binary"
 
 # Byte-level BPE never joins characters across the end of a run of letters, nor across the point
@@ -99,8 +99,8 @@ def encoder_for(tokenizer_json: str) -> Encoder:
     return Encoder(tokenizer_json)
 
 
-def pack(ids: np.ndarray, doc_ids: np.ndarray, lengths: np.ndarray) -> bytes:
-    """One segment of whole documents."""
+def pack(ids: np.ndarray, doc_ids: np.ndarray, lengths: np.ndarray, unnamed: int = 0) -> bytes:
+    """One segment of whole documents, of which the first ``unnamed`` have no id."""
     n_blocks = -(-len(ids) // BLOCK)
     values = np.pad(ids.astype(np.uint32), (0, n_blocks * BLOCK - len(ids)), mode="edge" if len(ids) else "constant")
     values = values.reshape(n_blocks, BLOCK)
@@ -127,15 +127,15 @@ def pack(ids: np.ndarray, doc_ids: np.ndarray, lengths: np.ndarray) -> bytes:
         packed[spots] = words.T.reshape(len(mine), -1)
     first = np.searchsorted(blocks, np.arange(n_blocks)).astype(np.uint32)
     parts = [
-        HEADER.pack(MAGIC, len(doc_ids), len(ids), len(blocks)), doc_ids.astype("<i8"), lengths.astype("<i8"),
+        HEADER.pack(MAGIC, len(doc_ids), unnamed, len(ids), len(blocks)), doc_ids.astype("<i8"), lengths.astype("<i8"),
         starts[:-1], first, least.astype("<u4"), widths, places.astype(np.uint8), high[blocks, places].astype("<u4"), packed,
     ]
     return b"".join(x if isinstance(x, bytes) else x.tobytes() for x in parts)
 
 
 def unpack(segment: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ids, document ids and document lengths of a segment."""
-    magic, n_docs, n_ids, n_high = HEADER.unpack_from(segment)
+    """The ids, document ids (masked where a document has none) and document lengths of a segment."""
+    magic, n_docs, unnamed, n_ids, n_high = HEADER.unpack_from(segment)
     if magic != MAGIC:
         raise ValueError("not a segment of token ids")
     at, n_blocks = HEADER.size, -(-n_ids // BLOCK)
@@ -164,18 +164,18 @@ def unpack(segment: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         values[mine] = (lanes & np.uint64((1 << width) - 1)).T.reshape(len(mine), BLOCK).astype(np.uint32)
     blocks = np.repeat(np.arange(n_blocks), np.diff(np.append(first, n_high)))
     values[blocks, places] |= high << widths[blocks].astype(np.uint32)
-    return (values + least[:, None]).reshape(-1)[:n_ids], doc_ids, lengths
+    return (values + least[:, None]).reshape(-1)[:n_ids], np.ma.array(doc_ids, mask=np.arange(n_docs) < unnamed), lengths
 
 
 def _segments(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder, part, position = encoder_for(tokenizer_json), TaskContext.get().partitionId(), 0
+    encoder, part, position, unnamed = encoder_for(tokenizer_json), TaskContext.get().partitionId(), 0, 0
     ids, docs, lengths = [], [], []
 
     def segment() -> pa.RecordBatch:
-        nonlocal position
+        nonlocal position, unnamed
         joined = np.concatenate(ids)
-        row = [part], [position], [len(joined)], [pack(joined, np.concatenate(docs), np.concatenate(lengths))]
-        position += len(joined)
+        row = [part], [position], [len(joined)], [pack(joined, np.concatenate(docs), np.concatenate(lengths), unnamed)]
+        position, unnamed = position + len(joined), 0
         for x in (ids, docs, lengths):
             x.clear()
         return pa.RecordBatch.from_arrays(
@@ -188,7 +188,8 @@ def _segments(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: in
             rows = batch.slice(first, 128)
             encoded, counts = encoder.encode([t or "" for t in rows.column(1).to_pylist()], end_id)
             ids.append(encoded)
-            docs.append(rows.column(0).to_numpy(zero_copy_only=False).astype(np.int64))
+            unnamed += rows.column(0).null_count
+            docs.append(rows.column(0).fill_null(0).to_numpy())
             lengths.append(counts)
             if sum(map(len, ids)) >= SEGMENT_IDS:
                 yield segment()
@@ -202,10 +203,9 @@ def write_token_files(
     """Encodes every text, appends ``end_id`` and writes the ids to new files under ``path``.
 
     A null text counts as empty.  Rows that repeat an id are all written, ordered by their text.
-    Rows without an id cannot be found again by a reader and raise an error.
+    Rows without an id come first.
     """
-    checked = F.coalesce(F.col(id_column).cast("long"), F.raise_error(F.lit("a document has no id")).cast("long"))
-    rows = docs.select(checked.alias("id"), F.col(text_column).cast("string").alias("text"))
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     rows = rows.repartitionByRange("id").sortWithinPartitions("id", "text")
     packed = rows.mapInArrow(partial(_segments, tokenizer_json=tokenizer_json, end_id=end_id), SEGMENT_SCHEMA)
     packed.write.option("compression", "none").parquet(path)
@@ -220,7 +220,7 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = [zlib.crc32(raw[4 * (e - n) : 4 * e]) for e, n in zip(ends.tolist(), lengths.tolist())]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.full(len(docs), part, np.int32)), pa.array(docs), pa.array(position + ends - lengths),
+                    pa.array(np.full(len(docs), part, np.int32)), pa.array(docs.data, mask=docs.mask), pa.array(position + ends - lengths),
                     pa.array(lengths), pa.array(sums, pa.int64()),
                 ],
                 ["part", "doc_id", "start", "n_tokens", "ids_crc32"],

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from cdcvault.llm.decontamination import benchmark_hits
+from cdcvault.llm.decontamination import benchmark_hits, build_windows
 from cdcvault.llm.near_duplicates import near_duplicates, shingle_sets, sketch
 from cdcvault.llm.textarrays import word_slices
 
@@ -100,3 +100,20 @@ def test_no_benchmark_hits_nothing(spark):
     docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
     rows = benchmark_hits(docs, spark.createDataFrame([], "item_id long, text string")).collect()
     assert sorted((r["doc_id"], r["n_words"], r["n_hit"]) for r in rows) == [(1, 2, 0), (2, 0, 0)]
+
+
+def test_items_that_share_a_prompt_share_its_windows():
+    prompt = np.arange(20, dtype=np.uint64)
+    items = [np.append(prompt, np.uint64(100 + i)) for i in range(500)]
+    bounds = np.arange(501) * 21
+    found = build_windows(list(range(500)), bounds, np.concatenate(items), np.ones(21 * 500, np.int64), 13)
+    assert len(found.keys) == 8 + 500  # eight windows of the prompt, and one more for each item
+    sizes = np.diff(found.owner_bounds)
+    assert sorted(sizes.tolist()) == [1] * 500 + [500] * 8
+    assert all(len(set(found.owners[a:b])) == b - a for a, b in zip(found.owner_bounds, found.owner_bounds[1:]))
+
+
+def test_only_white_space_parts_the_words_of_near_duplicates(spark):
+    rows = [(1, "a\0b c d", None), (2, "A\0B C d", None), (3, "a b c d", None)]
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates(spark.createDataFrame(rows, TABLE), shingle=2).collect()}
+    assert found == {1: (2, 1), 2: (2, 1), 3: (3, 3)}

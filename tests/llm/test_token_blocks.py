@@ -37,12 +37,12 @@ def test_pieces_give_the_tokenizers_ids(encoders, texts):
 
 
 def test_files_hold_every_document_in_order(spark):
-    rows = [(9, "last one"), (1, None), (4, ""), (4, "repeated id"), (2, "word " * 3000), (-3, "x")]
+    rows = [(9, "last one"), (1, None), (4, ""), (4, "repeated id"), (2, "word " * 3000), (-3, "x"), (None, "no id"), (None, None)]
     path = scratch_folder(spark, "token-files")
     write_token_files(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), path, tokenizer_file(), 2)
     start, tokenizer = 0, Tokenizer.from_str(tokenizer_file())
     want = []
-    for doc, text in sorted((d, t or "") for d, t in rows):
+    for doc, text in sorted(((d, t or "") for d, t in rows), key=lambda r: (r[0] is not None, r[0] or 0, r[1])):
         ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
         want.append((doc, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
         start += len(ids)
