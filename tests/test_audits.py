@@ -81,3 +81,18 @@ def test_spellings_of_one_merchant(spark):
     assert {r["company_sk"]: (r["master_sk"], r["entries"]) for r in got.collect()} == {
         "k0": ("k0", 2), "k1": ("k0", 2), "k2": ("k2", 1), "k3": ("k3", 1), "k4": ("k4", 2), "k5": ("k5", 1), "k6": ("k4", 2),
     }
+
+
+def test_current_client_meets_each_link_once(spark):
+    link = spark.createDataFrame([("ab", "a", "b"), ("ab", "a", "b"), ("ac", "a", "c"), ("d", "d", None)], "transactions_clients_sk string, transactions_sk string, clients_sk string")
+    versions = [("ab", START, "1"), ("ac", START + timedelta(1), "2"), ("ab", START + timedelta(2), "1"), ("d", START, "3")]
+    history = spark.createDataFrame(versions, "transactions_clients_sk string, src_change_dtm timestamp_ntz, row_hash string")
+    current = audits.current_client(link, history)
+    assert found(current) == [("a", "b", START + timedelta(2)), ("d", None, START)]
+    with_merge = current.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = audits.current_client(link, history)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", with_merge)
+    assert plan.count("Exchange hashpartitioning") == 3

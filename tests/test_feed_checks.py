@@ -14,6 +14,7 @@ from cdcvault.plans.backfill import run_backfill
 from cdcvault.presets import TRANSACTIONS
 from cdcvault.session import NoSharedFolder, checkpoint_root, scratch_folder
 from cdcvault.sources.feed import SchemaMismatch, cdc_scan, feed_stream, window_query
+from cdcvault.sources.vault_store import counted_write
 from cdcvault.streaming import StreamLoad, start_stream_load
 
 
@@ -83,6 +84,11 @@ def test_a_stage_is_replaced(spark, small_tables):
     assert vault.read_stage("transactions_changes", TRANSACTIONS.schema).count() == 3
 
 
+def test_stored_hash_keys_take_half_their_length(spark, tmp_path):
+    rows = counted_write(spark.range(50_000).selectExpr("md5(CAST(id AS string)) AS k").coalesce(1), str(tmp_path / "keys"))
+    assert sum(f.stat().st_size for f in (tmp_path / "keys").glob("*.parquet")) < 24 * rows
+
+
 def test_a_backfill_commits_with_one_file(spark, small_tables):
     vault = new_vault(spark, small_tables)
     done = run_backfill(spark, vault, TRANSACTIONS, transactions_feed(spark, small_tables), end=common.DEFAULT_END)

@@ -32,6 +32,13 @@ def test_first_delta_reads_the_stage_once(spark, small_tables):
     assert plan.count("FileScan") == plan.count("Exchange hashpartitioning") == plan.count("Window [") == 1
 
 
+def test_feed_rows_are_sent_without_their_hashes(spark, small_tables):
+    feed = cdc_scan(spark, f"{small_tables}/transactions_changes.parquet", TRANSACTIONS.schema)
+    stored = spark.createDataFrame([], TRANSACTIONS.target_schema("hs_transactions")).limit(0)
+    _, sent = plan_of(compute_delta(feed, stored, TRANSACTIONS, "PG")).split("REPARTITION_BY_COL")
+    assert "FileScan" in sent and "md5(" not in sent
+
+
 def test_schema_is_checked_before_reading(spark, small_tables):
     import pytest
     from pyspark.sql import types as T
