@@ -8,6 +8,7 @@ from cdcvault.operators.change_detection import first_version_matches
 from cdcvault.operators.contract import contract_violations
 from cdcvault.plans import audits
 from cdcvault.plans.merchants import same_merchants
+from cdcvault.presets import TRANSACTIONS
 
 START = datetime(2024, 1, 1)
 SAT = "transactions_sk string, src_change_dtm timestamp_ntz, row_hash string"
@@ -83,6 +84,16 @@ def test_spellings_of_one_merchant(spark):
     }
 
 
+def test_last_feed_row_in_change_order(spark):
+    def row(hour, id, client, amount=5):
+        return ("U", START + timedelta(hours=hour), id, client, 100, "acme", "pos", amount, START, "debit")
+
+    rows = [row(1, 1, 10), row(2, 1, 12), row(2, 1, 11), row(0, 2, None, None), row(3, 3, None), row(3, 3, 10), row(3, 3, 10)]
+    last = audits.last_feed_rows(spark.createDataFrame(rows, TRANSACTIONS.schema), TRANSACTIONS)
+    assert last.columns == TRANSACTIONS.schema.names
+    assert found(last) == found(spark.createDataFrame([rows[1], rows[3], rows[4]], TRANSACTIONS.schema))
+
+
 def test_current_client_meets_each_link_once(spark):
     link = spark.createDataFrame([("ab", "a", "b"), ("ab", "a", "b"), ("ac", "a", "c"), ("d", "d", None)], "transactions_clients_sk string, transactions_sk string, clients_sk string")
     versions = [("ab", START, "1"), ("ac", START + timedelta(1), "2"), ("ab", START + timedelta(2), "1"), ("d", START, "3")]
