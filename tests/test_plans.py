@@ -1,6 +1,7 @@
 """Physical plans: pushed-down windows, pruned columns, no Python in the hot path."""
 
 from cdcvault.operators.projection import load_window_filter
+from cdcvault.plans.corrections import missing_versions
 from cdcvault.plans.load import compute_delta
 from cdcvault.presets import TRANSACTIONS
 from cdcvault.sources.feed import SchemaMismatch, cdc_scan
@@ -39,6 +40,14 @@ def test_feed_rows_are_sent_without_their_hashes(spark, small_tables):
     assert "FileScan" in sent and "md5(" not in sent
 
 
+def test_missing_versions_are_sent_without_their_hashes(spark, small_tables):
+    feed = cdc_scan(spark, f"{small_tables}/transactions_changes.parquet", TRANSACTIONS.schema)
+    stored = spark.range(1).selectExpr("'k' AS transactions_sk", "timestamp_ntz'2024-03-01' AS src_change_dtm", "'h' AS row_hash")
+    plan = plan_of(missing_versions(feed, stored, TRANSACTIONS, "PG"))
+    assert plan.count("REPARTITION_BY_COL") == 2
+    assert plan.count("ENSURE_REQUIREMENTS") <= 1  # at most the satellite's keys
+
+
 def test_schema_is_checked_before_reading(spark, small_tables):
     import pytest
     from pyspark.sql import types as T
