@@ -38,6 +38,7 @@ from cdcvault.operators.loaders import anti_join_new_keys
 from cdcvault.operators.projection import load_window_filter
 from cdcvault.plans.load import WindowError, compute_delta, watermark
 from cdcvault.plans.state import stored_state, write_state
+from cdcvault.session import drops_shuffles
 from cdcvault.sources.vault_store import LOG_SCHEMA, Vault, counted_write
 from cdcvault.spec import HUB, LINK, REF, SAT, FeedModel, Target
 
@@ -104,6 +105,7 @@ def backfill_target_rows(delta: DataFrame, existing: DataFrame | None, target: T
     raise ValueError(target.kind)
 
 
+@drops_shuffles
 def run_backfill(
     spark: SparkSession,
     vault: Vault,

@@ -6,7 +6,7 @@ import pytest
 
 from cdcvault.plans.derived import FOLLOWED, SNAPSHOTS, TURNOVER, NotFollowed, monthly_turnover
 from cdcvault.plans.load import run_load
-from cdcvault.session import scratch_folder
+from cdcvault.session import SHUFFLE_CLEANUP, scratch_folder
 from cdcvault.sources.vault_store import Vault
 
 TABLES = [SNAPSHOTS, TURNOVER]
@@ -85,3 +85,29 @@ def test_a_load_that_left_a_table_out_is_reported(spark):
     load(spark, vault, at(2, 10))
     with pytest.raises(NotFollowed):
         load(spark, vault, at(5), derived=TABLES)
+
+
+def test_newest_versions_without_a_needed_column_are_reported(spark):
+    vault = new_vault(spark)
+    load(spark, vault, at(2, 10), derived=TABLES)
+    path = vault.partition_path(FOLLOWED.state_table, 1)
+    spark.read.parquet(path).drop("clients_bk").localCheckpoint().write.mode("overwrite").parquet(path)
+    with pytest.raises(NotFollowed, match="clients_bk"):
+        load(spark, vault, at(5), derived=TABLES)
+
+
+def test_snapshots_name_the_links_of_their_version(spark):
+    vault = new_vault(spark)
+    rows = [*ROWS, change("I", at(1, 12), 4, 1, client=None)]
+    for end in (at(2, 10), at(5)):
+        run_load(spark, vault, FOLLOWED, spark.createDataFrame(rows, FOLLOWED.schema), end=end, derived=[SNAPSHOTS])
+    snapshots = vault.read(SNAPSHOTS.table)
+    for table, link in (("ls_transactions_clients", "transactions_clients_sk"), ("ls_transactions_categories", "transactions_categories_sk")):
+        assert snapshots.count() == snapshots.join(vault.read(table), [link, "src_change_dtm", "row_hash"], "left_semi").count() == 14
+
+
+def test_a_load_stores_its_delta_as_feed_rows_and_drops_finished_shuffles(spark):
+    vault, before, during = new_vault(spark), spark.conf.get(SHUFFLE_CLEANUP), []
+    load(spark, vault, at(5), on_write=lambda _table: during.append(spark.conf.get(SHUFFLE_CLEANUP)))
+    assert spark.read.parquet(vault.stage_path(FOLLOWED.delta_table)).columns == FOLLOWED.schema.names
+    assert set(during) == {"true"} and spark.conf.get(SHUFFLE_CLEANUP) == before
