@@ -42,6 +42,8 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LATIN = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
 _PIECE = re.compile(rf"[{_SPACE}]?[{_LATIN}]++(?!\w)|[{_SPACE}]?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])")
 _CACHED_PIECES = 1_000_000
+_CACHED_CHARACTERS = 12_000_000
+"""Limits the cache where pieces are long: a text that names an added token is one piece."""
 
 
 class _Pieces(dict):
@@ -64,12 +66,12 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.pieces = _Pieces()
+        self.pieces, self.characters = _Pieces(), 0
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each closed by ``end_id``, and the number of ids of each text."""
-        if len(self.pieces) > _CACHED_PIECES:
+        if len(self.pieces) > _CACHED_PIECES or self.characters > _CACHED_CHARACTERS:
             self.forget()
         known, found, counts = len(self.pieces), [], []
         for text in texts:
@@ -80,6 +82,7 @@ class Encoder:
             found.append(-1)
         if len(self.pieces) > known:
             fresh = [*islice(reversed(self.pieces), len(self.pieces) - known)][::-1]
+            self.characters += sum(map(len, fresh))
             new = [e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
             self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(new), np.uint32))
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in new])])

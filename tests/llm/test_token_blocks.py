@@ -36,6 +36,14 @@ def test_pieces_give_the_tokenizers_ids(encoders, texts):
     assert ids.tolist() == sum(want, []) and lengths.tolist() == list(map(len, want))
 
 
+def test_encoder_does_not_keep_long_texts():
+    encoder = Encoder(tokenizer_file())
+    for i in range(20):
+        # Made-up texts that the encoder can't cut, since they name a token of the tokenizer.
+        encoder.encode([f"{i} <|endoftext|>" + " word" * 200_000], 2)
+    assert sum(map(len, encoder.pieces)) < 14_000_000
+
+
 def test_files_hold_every_document_in_order(spark):
     rows = [(9, "last one"), (1, None), (4, ""), (4, "repeated id"), (2, "word " * 3000), (-3, "x"), (None, "no id"), (None, None)]
     path = scratch_folder(spark, "token-files")
