@@ -27,16 +27,19 @@ Why one pass gives the same result as consecutive loads:
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cdcvault.functions.time import EPOCH, ntz_literal
-from cdcvault.operators.loaders import anti_join_new_keys
-from cdcvault.operators.projection import load_window_filter
-from cdcvault.plans.load import WindowError, compute_delta, watermark
+from cdcvault.operators.change_detection import detect_changes
+from cdcvault.operators.loaders import anti_join_new_keys, sat_rows, with_packed_keys
+from cdcvault.operators.projection import hash_stage_projection, load_window_filter
+from cdcvault.plans.load import WindowError, watermark
 from cdcvault.plans.state import stored_state, write_state
 from cdcvault.session import drops_shuffles
 from cdcvault.sources.vault_store import LOG_SCHEMA, Vault, counted_write
@@ -64,7 +67,7 @@ def window_number(stamp: str, begin: datetime, step: timedelta) -> F.Column:
     return F.ceil(micros / F.lit(step_us)).cast("long")
 
 
-def _first_window_groups(delta: DataFrame, existing: DataFrame, target: Target, model: FeedModel) -> DataFrame:
+def _first_window_groups(delta: DataFrame, existing: Sequence[DataFrame], target: Target, model: FeedModel) -> DataFrame:
     key = target.key
     key_out = next(out for out, src in target.columns if src == key)
     values = [(out, src) for out, src in target.columns if src != key]
@@ -73,11 +76,11 @@ def _first_window_groups(delta: DataFrame, existing: DataFrame, target: Target,
         src = src.where(F.col(key).isNotNull())
     per_window = src.groupBy(key, WINDOW).agg(*[F.min(s).alias(out) for out, s in values])
     # Non-NULL keys: the group of the key's first window; NULL keys: every window.
-    packed = F.struct(*[F.col(out) for out, _ in values])
+    group = F.struct(*[F.col(out) for out, _ in values])
     firsts = (
         per_window.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.min_by(packed, F.col(WINDOW)).alias("_g"))
+        .agg(F.min_by(group, F.col(WINDOW)).alias("_g"))
         .select(key, *[F.col(f"_g.{out}").alias(out) for out, _ in values])
     )
     nulls = per_window.where(F.col(key).isNull()).select(key, *[out for out, _ in values])
@@ -85,7 +88,7 @@ def _first_window_groups(delta: DataFrame, existing: DataFrame, target: Target,
     return anti_join_new_keys(grouped, existing, key_out).select(*[out for out, _ in target.columns])
 
 
-def _first_window_rows(delta: DataFrame, existing: DataFrame, target: Target) -> DataFrame:
+def _first_window_rows(delta: DataFrame, existing: Sequence[DataFrame], target: Target) -> DataFrame:
     key = target.key
     key_out = next(out for out, src in target.columns if src == key)
     first = delta.groupBy(key).agg(F.min(WINDOW).alias("_first"))
@@ -94,14 +97,13 @@ def _first_window_rows(delta: DataFrame, existing: DataFrame, target: Target) ->
     return anti_join_new_keys(rows, existing, key_out).select(*[out for out, _ in target.columns])
 
 
-def backfill_target_rows(delta: DataFrame, existing: DataFrame | None, target: Target, model: FeedModel) -> DataFrame:
+def backfill_target_rows(delta: DataFrame, existing: Sequence[DataFrame], target: Target, model: FeedModel) -> DataFrame:
     if target.kind == SAT:
-        return delta.select(*[F.col(src).alias(out) for out, src in target.columns])
-    assert existing is not None
+        return sat_rows(delta, target)
     if target.kind in (HUB, REF) or (target.kind == LINK and model.settings.dedupe_links):
-        return _first_window_groups(delta, existing, target, model)
+        return with_packed_keys(partial(_first_window_groups, target=target, model=model), delta, existing, target, model)
     if target.kind == LINK:
-        return _first_window_rows(delta, existing, target)
+        return with_packed_keys(partial(_first_window_rows, target=target), delta, existing, target, model)
     raise ValueError(target.kind)
 
 
@@ -138,18 +140,14 @@ def run_backfill(
     counts.append((model.feed, staged))
     stage = vault.read_stage(model.feed, model.schema)
     state = stored_state(vault, model, upto)
-    delta = compute_delta(stage, state.rows, model, src_system).withColumn(
-        WINDOW, window_number("src_change_dtm", begin, step)
-    )
-    delta_rows = vault.write_stage(model.delta_table, delta)
+    delta_rows = vault.write_stage(model.delta_table, detect_changes(stage, state.rows, model, src_system))
     counts.append((model.delta_table, delta_rows))
-    schema = model.delta_schema().add(WINDOW, "long")
-    delta = vault.read_stage(model.delta_table, schema)
+    delta = hash_stage_projection(vault.read_stage(model.delta_table, model.schema), model, src_system)
+    delta = delta.withColumn(WINDOW, window_number("src_change_dtm", begin, step))
 
     vault.clear_attempt(load_id, {t.table for t in model.targets})
     for target in model.targets:
-        existing = None if target.kind == SAT else vault.read(target.table, upto)
-        rows = backfill_target_rows(delta, existing, target, model)
+        rows = backfill_target_rows(delta, vault.pieces(target.table, upto), target, model)
         counts.append((target.table, vault.write(target.table, rows, load_id)))
     state = write_state(vault, model, state, delta, delta_rows, load_id)
 

@@ -152,3 +152,9 @@ def test_growth_per_load_matches_load_reports(spark):
     got = sorted((r["load_id"], r["table_name"], r["rows"]) for r in growth.collect())
     want = sorted((r.load_id, t, n) for r in (r1, r2) for t, n in r.counts if t in TABLES)
     assert got == want
+
+
+def test_backfill_stores_its_delta_as_feed_rows(spark):
+    vault = new_vault(spark)
+    run_backfill(spark, vault, TRANSACTIONS, golden.feed(spark), end=golden.LOAD2_END)
+    assert spark.read.parquet(vault.stage_path(TRANSACTIONS.delta_table)).columns == TRANSACTIONS.schema.names
